@@ -26,12 +26,12 @@ def earliest_deliveries(landed: DataFrame) -> DataFrame:
     """One row per message key: the values of its earliest-ingested copy, plus
     ``copies`` (rows landed for the key) and the first and last ingestion time.
 
-    Copies with the same ingestion time are equal, so any of them may win.  The
-    key is fine-grained (a position in a channel file), so the shuffle has no
+    Copies landed at the same time are meant to be equal; should they differ,
+    the smallest values win, so reruns give the same table.  The key is fine-grained (a position in a channel file), so the shuffle has no
     hot key even when one channel holds a large share of all rows.
     """
     payload = [c for c in landed.columns if c not in MESSAGE_KEY and c != "ingested_at"]
-    first = F.min_by(F.struct(*payload), F.col("ingested_at"))
+    first = F.min(F.struct("ingested_at", *payload))
     return (landed.groupBy(*MESSAGE_KEY)
             .agg(first.alias("_first"),
                  F.count(F.lit(1)).alias("copies"),

@@ -19,8 +19,10 @@ MAX_PAGES = 10
 
 def message_words(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per word occurrence: ``keep`` columns, ``word_pos`` and ``word``."""
-    keep = keep if keep is not None else ["archive_id", "channel_id", "num", "ts_local"]
-    return messages.select(*keep, F.posexplode(tokenize(F.col("contents"))).alias("word_pos", "word"))
+    keep = keep if keep is not None else ["archive_id", "channel_id", "num"]
+    exploded = messages.select(*keep, "ts_local",
+                               F.posexplode(tokenize(F.col("contents"))).alias("word_pos", "word"))
+    return exploded.select(*keep, F.col("word_pos").cast("int").alias("word_pos"), "word", "ts_local")
 
 
 def word_counts(messages: DataFrame, by: list[str]) -> DataFrame:
