@@ -71,3 +71,98 @@ FROM (SELECT *, CASE WHEN starts_with(member_path, 'Messages') AND ends_with(mem
       FROM export_members)
 WHERE kind IS NOT NULL
 """
+
+_MEMBER_KIND = """CASE WHEN starts_with(member_path, 'Messages') AND ends_with(member_path, 'messages.json')
+                     THEN 'messages' WHEN member_path = 'Messages/index.json' THEN 'index' END"""
+
+# Selected members with a validity flag: message files must be arrays of
+# objects, the index an object of strings or nulls.
+MEMBERS_CTE = f"""
+sel AS (SELECT archive_id, member_path, body, {_MEMBER_KIND} AS kind FROM export_members),
+chk AS (
+  SELECT *, coalesce(CASE
+      WHEN NOT json_valid(body) THEN false
+      WHEN kind = 'messages' THEN json_type(body) = 'ARRAY' AND
+           coalesce(list_bool_and(list_transform(json_extract(body, '$[*]'),
+                                                 lambda x: json_type(x) = 'OBJECT')), true)
+      ELSE json_type(body) = 'OBJECT' AND
+           coalesce(list_bool_and(list_transform(json_extract(body, '$.*'),
+               lambda v: json_type(v) IN ('VARCHAR', 'NULL'))), true)
+    END, false) AS valid
+  FROM sel WHERE kind IS NOT NULL),
+elems AS (
+  SELECT archive_id, substr(member_path, 11, greatest(length(member_path) - 24, 0)) AS channel_id,
+         unnest(json_extract(body, '$[*]')) AS el,
+         CAST(generate_subscripts(json_extract(body, '$[*]'), 1) - 1 AS INTEGER) AS num
+  FROM chk WHERE kind = 'messages' AND valid),
+raw_members AS (
+  SELECT archive_id, channel_id, num, json_extract_string(el, '$.ID') AS raw_id,
+         json_extract_string(el, '$.Timestamp') AS raw_ts,
+         json_extract_string(el, '$.Contents') AS contents,
+         json_extract_string(el, '$.Attachments') AS raw_attachments
+  FROM elems),
+member_index AS (
+  SELECT archive_id, unnest(json_keys(body)) AS channel_id,
+         unnest(json_extract_string(body, '$.*')) AS channel_name
+  FROM chk WHERE kind = 'index' AND valid)"""
+
+PARSE_MESSAGE_MEMBERS = f"""WITH {MEMBERS_CTE.strip()}
+SELECT * FROM raw_members
+"""
+
+PARSE_CHANNEL_INDEX = f"""WITH {MEMBERS_CTE.strip()}
+SELECT * FROM member_index
+"""
+
+MALFORMED_MEMBERS = f"""WITH {MEMBERS_CTE.strip()}
+SELECT archive_id, member_path, kind, CAST(length(body) AS BIGINT) AS body_chars FROM chk WHERE NOT valid
+"""
+
+INGEST_EXPORT_MEMBERS = f"""WITH {MEMBERS_CTE.strip()},{clean_cte('raw_members', 'mm')}
+SELECT mm.*, i.channel_name
+FROM mm LEFT JOIN member_index i ON i.archive_id = mm.archive_id AND i.channel_id = mm.channel_id
+"""
+
+MEMBER_ARCHIVE_REPORT = f"""WITH {MEMBERS_CTE.strip()},
+per AS (SELECT archive_id, count(*) AS n_members,
+               count(*) FILTER (WHERE kind = 'messages') AS message_files,
+               count(*) FILTER (WHERE kind = 'index') > 0 AS has_index,
+               count(*) FILTER (WHERE kind IS NULL) AS skipped
+        FROM sel GROUP BY archive_id),
+bad AS (SELECT archive_id, count(*) AS malformed FROM chk WHERE NOT valid GROUP BY archive_id),
+msg AS (SELECT archive_id, count(*) AS messages,
+               count(*) FILTER (WHERE NOT coalesce(regexp_full_match(raw_ts, '{ACCEPTED_TIME}')
+                     AND TRY_CAST(replace(raw_ts, 'T', ' ') AS TIMESTAMP) IS NOT NULL, false))
+                 AS bad_timestamps
+        FROM raw_members GROUP BY archive_id)
+SELECT p.archive_id, p.n_members, p.message_files, p.has_index, p.skipped,
+       coalesce(b.malformed, 0) AS malformed, coalesce(m.messages, 0) AS messages,
+       coalesce(m.bad_timestamps, 0) AS bad_timestamps,
+       p.archive_id IN (SELECT archive_id FROM exports) AS in_exports
+FROM per p LEFT JOIN bad b USING (archive_id) LEFT JOIN msg m USING (archive_id)
+"""
+
+# Cleaned messages of both forms, with names (input of account merging).
+ALL_MESSAGES_CTE = f"""WITH {FIRST_COPY.strip()},{clean_cte('first_copy', 'm')},
+names AS (SELECT archive_id, channel_id, any_value(channel_name) AS channel_name
+          FROM channel_names GROUP BY archive_id, channel_id),
+{MEMBERS_CTE.strip()},{clean_cte('raw_members', 'mm')},
+allm AS (
+  SELECT m.*, n.channel_name FROM m LEFT JOIN names n USING (archive_id, channel_id)
+  UNION ALL
+  SELECT mm.*, i.channel_name FROM mm LEFT JOIN member_index i USING (archive_id, channel_id)),
+a AS (
+  SELECT account_id, message_id, archive_id, first_archive_id, CAST(n_archives AS INTEGER) AS n_archives,
+         channel_id, ts_utc, ts_local, contents, attachments, channel_name
+  FROM (SELECT x.*, e.account_id,
+               row_number() OVER (PARTITION BY e.account_id, x.message_id
+                                  ORDER BY e.requested_at DESC, x.archive_id DESC, x.channel_id, x.num) AS rn,
+               first_value(x.archive_id) OVER (PARTITION BY e.account_id, x.message_id
+                                  ORDER BY e.requested_at, x.archive_id) AS first_archive_id,
+               count(DISTINCT x.archive_id) OVER (PARTITION BY e.account_id, x.message_id) AS n_archives
+        FROM allm x JOIN exports e USING (archive_id))
+  WHERE rn = 1)"""
+
+MERGE_ACCOUNT_MESSAGES = f"""{ALL_MESSAGES_CTE}
+SELECT * FROM a
+"""
