@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chatlens import sources
-from chatlens.operators import letters, summary, timeline, words
+from chatlens.operators import letters, sketches, summary, timeline, words
 from chatlens.plans.inputs import landed_messages
 
 BY = ["archive_id"]
@@ -135,3 +135,19 @@ def channel_top_words(spark: SparkSession, root: str) -> DataFrame:
 def channel_messages_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Messages per archive, channel and local month, zero-filled per channel."""
     return timeline.messages_by_month(landed_messages(spark, root), ["archive_id", "channel_id"])
+
+
+def approx_vocabulary_size(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated number of distinct words per archive."""
+    return sketches.approx_vocabulary_size(landed_messages(spark, root), BY)
+
+
+def approx_top_words(spark: SparkSession, root: str) -> DataFrame:
+    """Heavy-hitter words per archive with approximate counts."""
+    return sketches.approx_top_words(landed_messages(spark, root), BY)
+
+
+def approx_distinct_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct messages per account over its flattened exports."""
+    return sketches.approx_distinct_messages(sources.chat_messages(spark, root),
+                                             sources.exports(spark, root))

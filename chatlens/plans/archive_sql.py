@@ -225,6 +225,10 @@ SELECT archive_id, word, n,
 FROM wc
 """
 
+WORD_COUNTS_ONLY = f"""{_WORDS}
+SELECT archive_id, word, n FROM wc
+"""
+
 TOP_WORDS = f"""{_WORDS}
 SELECT archive_id, CAST(position AS INTEGER) AS position, word, n,
        CAST(rank() OVER (PARTITION BY archive_id ORDER BY n DESC) AS BIGINT) AS rank
@@ -255,7 +259,11 @@ FROM pages p JOIN axis a ON a.archive_id = p.archive_id
 LEFT JOIN wm ON wm.archive_id = p.archive_id AND wm.word = p.word AND wm.year = a.year AND wm.month = a.month
 """
 
-CHANNEL_TOP_WORDS = f"""{_WORDS},
+CHANNEL_WORD_COUNTS_ONLY = f"""{_WORDS}
+SELECT archive_id, word, n FROM wc
+"""
+
+TOP_WORDS = f"""{_WORDS},
 cc AS (SELECT archive_id, channel_id, word, count(*) AS n FROM w GROUP BY ALL)
 SELECT archive_id, channel_id, position, word, n, rank FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY archive_id, channel_id ORDER BY n DESC, word) AS INTEGER)
