@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from chatlens.functions import channel_id_from_path
 
 INDEX_PATH = "Messages/index.json"
-# The fixed schema of one message object; other keys are ignored.
-MESSAGE_FIELDS = "struct<ID:string,Timestamp:string,Contents:string,Attachments:string>"
+# The fixed fields of one message object, all read as text; other keys are ignored.
+MESSAGE_FIELDS = ("ID", "Timestamp", "Contents", "Attachments")
 
 
 def member_kind(path: F.Column) -> F.Column:
@@ -63,21 +63,33 @@ def malformed_members(members: DataFrame) -> DataFrame:
 
 
 def parse_message_members(members: DataFrame) -> DataFrame:
-    """One raw row per element of every well-formed message file, in file order."""
-    files = _parsed(members).where((F.col("kind") == "messages") & F.col("valid"))
+    """One raw row per element of every well-formed message file, in file order.
+
+    The body is parsed once: an outer explode over the parsed array of a valid
+    file (null otherwise) keeps Catalyst from inferring a filter that would
+    parse the body again, and each field is read from its element by path.
+    """
+    files = _parsed(members).where(F.col("kind") == "messages")
+    usable = F.when(F.col("valid"), F.col("elements"))
     rows = files.select(
         "archive_id", channel_id_from_path(F.col("member_path")).alias("channel_id"),
-        F.posexplode("elements").alias("num", "element"))
-    fields = F.try_variant_get(F.col("element"), "$", MESSAGE_FIELDS)
+        F.posexplode_outer(usable).alias("num", "element"))
+    rows = rows.where(F.col("num").isNotNull())
+
+    def field(name: str) -> F.Column:
+        return F.try_variant_get(F.col("element"), f"$.{name}", "string")
+
     return rows.select(
         "archive_id", "channel_id", F.col("num").cast("int").alias("num"),
-        fields["ID"].alias("raw_id"), fields["Timestamp"].alias("raw_ts"),
-        fields["Contents"].alias("contents"), fields["Attachments"].alias("raw_attachments"))
+        field("ID").alias("raw_id"), field("Timestamp").alias("raw_ts"),
+        field("Contents").alias("contents"), field("Attachments").alias("raw_attachments"))
 
 
 def parse_channel_index(members: DataFrame) -> DataFrame:
     """One (archive, channel id, name) row per key of every well-formed index."""
-    index = _parsed(members).where((F.col("kind") == "index") & F.col("valid"))
-    entries = index.select("archive_id", F.explode("entries").alias("channel_id", "value"))
+    index = _parsed(members).where(F.col("kind") == "index")
+    usable = F.when(F.col("valid"), F.col("entries"))
+    entries = index.select("archive_id", F.explode_outer(usable).alias("channel_id", "value")) \
+        .where(F.col("channel_id").isNotNull())
     return entries.select("archive_id", "channel_id",
                           F.try_variant_get(F.col("value"), "$", "string").alias("channel_name"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens import sources
-from chatlens.operators import letters, summary, timeline, words
+from chatlens.operators import forecast, letters, profiles, summary, timeline, words
 from chatlens.plans.inputs import account_messages
 
 BY = ["account_id"]
@@ -104,3 +104,14 @@ def corpus_top_words(spark: SparkSession, root: str) -> DataFrame:
 def corpus_word_trends(spark: SparkSession, root: str) -> DataFrame:
     """Monthly series of the corpus's trend words."""
     return words.word_trends(account_messages(spark, root, with_names=False), [])
+
+
+def activity_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts grouped by the shape of their 24-hour activity profile."""
+    return profiles.activity_profile_clusters(account_messages(spark, root, with_names=False))
+
+
+def monthly_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each account's message count forecast for the months after its latest export."""
+    return forecast.monthly_volume_forecast(account_messages(spark, root, with_names=False),
+                                            sources.exports(spark, root))
