@@ -64,12 +64,14 @@ def read_word_rankings(spark: SparkSession, path: str) -> DataFrame:
 
 def write_report(spark: SparkSession, messages: DataFrame, baseline: DataFrame,
                  out: str) -> DataFrame:
-    """Write every result table under ``out``; return (name, row_count) rows."""
+    """Write every result table under ``out``; return (name, row_count) rows,
+    row_count being the rows stored for the archives of ``messages``."""
     staged = f"{out}/_messages"
     narrow = messages.select("archive_id", "channel_id", "num", "ts_utc", "ts_local",
                              "contents", "attachments")
     narrow.write.mode("overwrite").parquet(staged)
     m = spark.read.parquet(staged)
+    archives = m.select("archive_id").distinct()
     counts = []
     tables = report_tables(m, baseline)
     for name, df in tables.items():
@@ -79,7 +81,10 @@ def write_report(spark: SparkSession, messages: DataFrame, baseline: DataFrame,
         (df.repartition("archive_id").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("archive_id").parquet(path))
-        counts.append((name, spark.read.parquet(path).count()))
+        # Rows now stored for the archives of this run (other archives' folders
+        # are left as they were).
+        written = spark.read.parquet(path).join(archives, "archive_id", "left_semi")
+        counts.append((name, written.count()))
     write_word_rankings(spark.read.parquet(f"{out}/top_words"), f"{out}/word_rankings")
     return spark.createDataFrame(counts, "name string, row_count long")
 
