@@ -32,23 +32,48 @@ def month_spine(years: DataFrame, by: list[str]) -> DataFrame:
     return years.select(*by, "year", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
 
 
+def messages_and_length_by_hour(messages: DataFrame, by: list[str]) -> DataFrame:
+    """Messages and mean length of non-null text per hour of day, in one pass."""
+    filled = _hourly(messages, by, [], [F.count(F.lit(1)).alias("n"),
+                                        F.avg(message_length(F.col("contents"))).alias("mean_length")])
+    return filled.select(*by, "hour", hour_label(F.col("hour")).alias("hour_label"),
+                         F.coalesce("n", F.lit(0)).cast("long").alias("n"),
+                         F.coalesce("mean_length", F.lit(0.0)).alias("mean_length"))
+
+
 def hour_spine(groups: DataFrame, by: list[str]) -> DataFrame:
     """Hours 0 to 23 of every group row."""
     return groups.select(*by, F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
 
 
+def _filled(counts: DataFrame, keys: list[str], bucket: str, first: int, last: int,
+            values: list[str]) -> DataFrame:
+    """Zero-fill buckets ``first..last`` of every ``keys`` group of ``counts``.
+
+    Each group gathers its own buckets (at most ``last - first + 1``, a fixed
+    calendar bound) into maps, then emits every bucket; missing ones get null.
+    One aggregation over the already aggregated table, no join, so the message
+    pipeline below ``counts`` runs once.
+    """
+    gathered = counts.groupBy(*keys).agg(*[
+        F.map_from_entries(F.collect_list(F.struct(bucket, v))).alias(f"_{v}") for v in values])
+    spread = gathered.select(*keys, *[f"_{v}" for v in values],
+                             F.explode(F.sequence(F.lit(first), F.lit(last))).alias(bucket))
+    return spread.select(*keys, bucket, *[F.col(f"_{v}")[F.col(bucket)].alias(v) for v in values])
+
+
 def _monthly(messages: DataFrame, by: list[str], aggs: list) -> DataFrame:
     cal = with_calendar(messages)
     counts = cal.groupBy(*by, "year", "month").agg(*aggs)
-    spine = month_spine(counts.select(*by, "year").distinct(), by)
-    return spine.join(counts, [*by, "year", "month"], "left")
+    values = [c for c in counts.columns if c not in (*by, "year", "month")]
+    return _filled(counts, [*by, "year"], "month", 1, 12, values)
 
 
 def _hourly(messages: DataFrame, by: list[str], keys: list[str], aggs: list) -> DataFrame:
     cal = with_calendar(messages)
     counts = cal.groupBy(*by, *keys, "hour").agg(*aggs)
-    spine = hour_spine(counts.select(*by, *keys).distinct(), [*by, *keys])
-    return spine.join(counts, [*by, *keys, "hour"], "left")
+    values = [c for c in counts.columns if c not in (*by, *keys, "hour")]
+    return _filled(counts, [*by, *keys], "hour", 0, 23, values)
 
 
 def messages_by_month(messages: DataFrame, by: list[str]) -> DataFrame:
@@ -88,7 +113,8 @@ def messages_by_year_hour(messages: DataFrame, by: list[str]) -> DataFrame:
     """The 24-hour profile of every active local year, with the year's total."""
     filled = _hourly(messages, by, ["year"], [F.count(F.lit(1)).alias("n")])
     n = F.coalesce("n", F.lit(0)).cast("long")
-    # The window holds the 24 rows of one group and year.
+    # The window holds the 24 rows of one group and year, already together
+    # after the fill's aggregation.
     year_window = Window.partitionBy(*by, "year")
     return (filled.select(*by, "year", "hour", hour_label(F.col("hour")).alias("hour_label"),
                           n.alias("n"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chatlens.functions import month_label, tokenize
 from chatlens.operators.ranking import rank_within, top_k, with_count_ranks
+from chatlens.session import materialize
 
 TOP_WORDS = 500
 PAGE_SIZE = 25
@@ -33,7 +34,7 @@ def word_counts(messages: DataFrame, by: list[str]) -> DataFrame:
 
 def ranked_word_counts(messages: DataFrame, by: list[str]) -> DataFrame:
     """Word counts with the lowest and highest rank of tied words."""
-    return with_count_ranks(word_counts(messages, by), by).select(
+    return with_count_ranks(materialize(word_counts(messages, by)), by).select(
         *by, "word", "n", "rank_min", "rank_max")
 
 
@@ -58,7 +59,12 @@ def _vocabulary_size(counts: DataFrame, by: list[str]):
 def trend_pages(messages: DataFrame, by: list[str], page_size: int = PAGE_SIZE,
                 max_pages: int = MAX_PAGES) -> DataFrame:
     """Whole pages of trend words: 25 x min(V div 25, 10) words by total use."""
-    counts = word_counts(messages, by)
+    return pages_from_counts(materialize(word_counts(messages, by)), by, page_size, max_pages)
+
+
+def pages_from_counts(counts: DataFrame, by: list[str], page_size: int = PAGE_SIZE,
+                      max_pages: int = MAX_PAGES) -> DataFrame:
+    """Trend pages from a (by..., word, n) table of word counts."""
     head = top_k(counts, by, _word_order(), page_size * max_pages)
     vocab = _vocabulary_size(counts, by)
     if by:
@@ -88,8 +94,12 @@ def word_trends(messages: DataFrame, by: list[str]) -> DataFrame:
     Month counts are restricted to trend words (at most 250 per group) before
     the fill, so only the series that are shown are ever made dense.
     """
-    pages = trend_pages(messages, by)
-    monthly = word_month_counts(messages, by)
+    # The monthly counts feed three branches (totals, axis years, series), so
+    # they are computed once and kept.
+    monthly = materialize(word_month_counts(messages, by))
+    # Totals per word come from the monthly counts, so the text is tokenized once.
+    totals = monthly.groupBy(*by, "word").agg(F.sum("n").alias("n"))
+    pages = pages_from_counts(totals, by)
     # A group's word years: a handful of calendar years, collected per group.
     years = monthly.groupBy(*by).agg(F.array_sort(F.collect_set("year")).alias("_years"))
     if by:

@@ -79,11 +79,7 @@ def corpus_letter_frequency(spark: SparkSession, root: str) -> DataFrame:
 
 def corpus_messages_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Corpus message count and mean length per local hour of day."""
-    messages = account_messages(spark, root, with_names=False)
-    counts = timeline.messages_by_hour(messages, [])
-    lengths = timeline.length_by_hour(messages, [])
-    return counts.join(lengths.select("hour", "mean_length"), "hour") \
-        .select("hour", "hour_label", "n", "mean_length")
+    return timeline.messages_and_length_by_hour(account_messages(spark, root, with_names=False), [])
 
 
 def corpus_messages_by_month(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every chatlens job relies on: UTC session time (all timestamps are
 # wall-clock timestamp_ntz values, so results never depend on the machine zone),
@@ -79,3 +79,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write an intermediate result to the shared checkpoint folder and cut its
+    lineage, for results that several branches of a plan read.
+
+    Without it, each branch would rerun the whole pipeline below the result
+    (Catalyst prunes each branch differently, so their shuffles are not
+    shared).  The checkpoint survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_root(spark) + "/checkpoints")
+    return df.checkpoint(eager=True)
