@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatlens.functions import channel_id_from_path
+from chatlens.functions import channel_id_from_path, parse_utc_timestamp
 
 INDEX_PATH = "Messages/index.json"
 # The fixed fields of one message object, all read as text; other keys are ignored.
@@ -56,6 +56,19 @@ def _parsed(members: DataFrame) -> DataFrame:
                              .otherwise(index_ok))
 
 
+def member_summaries(members: DataFrame) -> DataFrame:
+    """Per selected member: kind, validity, elements parsed and bad send times,
+    from a single parse of the body."""
+    def bad_time(x):
+        return parse_utc_timestamp(F.try_variant_get(x, "$.Timestamp", "string")).isNull()
+
+    usable = F.when(F.col("valid") & (F.col("kind") == "messages"), F.col("elements"))
+    return _parsed(members).select(
+        "archive_id", "member_path", "kind", "valid",
+        F.coalesce(F.size(usable), F.lit(0)).alias("n_rows"),
+        F.coalesce(F.size(F.filter(usable, bad_time)), F.lit(0)).alias("n_bad_times"))
+
+
 def malformed_members(members: DataFrame) -> DataFrame:
     """Selected members whose body is not of the expected shape."""
     return _parsed(members).where(~F.col("valid")).select(
