@@ -13,7 +13,12 @@ BY = ["account_id"]
 
 
 def merge_account_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Each account's messages, counted once across its overlapping exports."""
+    """Each account's messages, counted once across its overlapping exports.
+
+    This is the batch merge of all archives; ``AccountMessageTable`` in
+    :mod:`chatlens.operators.upserts` keeps the same table current when
+    archives arrive over time.
+    """
     return account_messages(spark, root, with_names=True)
 
 

@@ -8,7 +8,9 @@ from chatlens import sources
 from chatlens.operators import lineage, quality
 from chatlens.operators.cleaning import distinct_channel_index
 from chatlens.operators.members import parse_channel_index
+from chatlens.operators.upserts import ChannelDimensionTable
 from chatlens.plans.inputs import every_message, landed_messages
+from chatlens.session import job_folder
 
 
 def archive_validation_report(spark: SparkSession, root: str) -> DataFrame:
@@ -53,7 +55,10 @@ def export_delta(spark: SparkSession, root: str) -> DataFrame:
 
 
 def channel_dimension_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Current name per account and channel from every channel index."""
+    """Current name per account and channel, upserted from every channel index
+    of both archive forms into a channel table in a new job folder."""
     entries = sources.channel_names(spark, root).unionByName(
         parse_channel_index(sources.export_members(spark, root)))
-    return lineage.channel_dimension(entries, sources.exports(spark, root))
+    table = ChannelDimensionTable(spark, job_folder(spark, "channel_dimension"))
+    table.apply(entries, sources.exports(spark, root))
+    return table.current()
