@@ -22,15 +22,35 @@ RAW_MESSAGE_COLUMNS = ["archive_id", "channel_id", "num", "raw_id", "raw_ts", "c
                        "raw_attachments"]
 
 
-def earliest_deliveries(landed: DataFrame) -> DataFrame:
+# Tie-break order of the landed payload.  Copies landed at the same time are
+# meant to be equal; should they differ, the smallest values in this order win.
+# Dropping a suffix of it never changes the values chosen for the columns kept,
+# so jobs that do not read the text leave it out of the shuffle entirely.
+PAYLOAD_ORDER = ["raw_ts", "raw_id", "raw_attachments", "contents"]
+# Raw column each cleaned column is derived from.
+SOURCE_COLUMN = {"message_id": "raw_id", "ts_utc": "raw_ts", "ts_local": "raw_ts",
+                 "contents": "contents", "attachments": "raw_attachments"}
+
+
+def payload_for(columns: list[str] | None) -> list[str]:
+    """The shortest prefix of the payload order that yields ``columns``
+    (cleaned column names); all of it when ``columns`` is None."""
+    if columns is None:
+        return list(PAYLOAD_ORDER)
+    needed = {"raw_ts"} | {SOURCE_COLUMN[c] for c in columns if c in SOURCE_COLUMN}
+    last = max(PAYLOAD_ORDER.index(c) for c in needed)
+    return PAYLOAD_ORDER[:last + 1]
+
+
+def earliest_deliveries(landed: DataFrame, payload: list[str] | None = None) -> DataFrame:
     """One row per message key: the values of its earliest-ingested copy, plus
     ``copies`` (rows landed for the key) and the first and last ingestion time.
 
-    Copies landed at the same time are meant to be equal; should they differ,
-    the smallest values win, so reruns give the same table.  The key is fine-grained (a position in a channel file), so the shuffle has no
+    ``payload`` is a prefix of :data:`PAYLOAD_ORDER` (default: all of it).  The
+    key is fine-grained (a position in a channel file), so the shuffle has no
     hot key even when one channel holds a large share of all rows.
     """
-    payload = [c for c in landed.columns if c not in MESSAGE_KEY and c != "ingested_at"]
+    payload = payload if payload is not None else list(PAYLOAD_ORDER)
     first = F.min(F.struct("ingested_at", *payload))
     return (landed.groupBy(*MESSAGE_KEY)
             .agg(first.alias("_first"),
@@ -56,19 +76,21 @@ def clean_raw_messages(raw: DataFrame, exports: DataFrame) -> DataFrame:
     """Clean raw message rows (one per key) of archives listed in ``exports``.
 
     Keeps rows with an accepted send time; returns the clean columns without
-    ``channel_name`` (see :func:`attach_channel_names`).
+    ``channel_name`` (see :func:`attach_channel_names`), leaving out those whose
+    raw column ``raw`` does not carry.
     """
     ts_utc = parse_utc_timestamp(F.col("raw_ts"))
     zoned = raw.join(archive_zones(exports).select("archive_id", "zone"), "archive_id")
-    return (zoned
-            .withColumn("ts_utc", ts_utc)
-            .where(F.col("ts_utc").isNotNull())
-            .select("archive_id", "channel_id", "num",
-                    strip_leading_zeros(F.col("raw_id")).alias("message_id"),
-                    "ts_utc",
-                    localize(F.col("ts_utc"), F.col("zone")).alias("ts_local"),
-                    "contents",
-                    blank_to_null(F.col("raw_attachments")).alias("attachments")))
+    present = set(raw.columns)
+    out = [F.col("archive_id"), F.col("channel_id"), F.col("num")]
+    if "raw_id" in present:
+        out.append(strip_leading_zeros(F.col("raw_id")).alias("message_id"))
+    out += [F.col("ts_utc"), localize(F.col("ts_utc"), F.col("zone")).alias("ts_local")]
+    if "contents" in present:
+        out.append(F.col("contents"))
+    if "raw_attachments" in present:
+        out.append(blank_to_null(F.col("raw_attachments")).alias("attachments"))
+    return zoned.withColumn("ts_utc", ts_utc).where(F.col("ts_utc").isNotNull()).select(*out)
 
 
 def attach_channel_names(messages: DataFrame, index: DataFrame) -> DataFrame:
@@ -89,13 +111,17 @@ def quarantine_rows(raw: DataFrame) -> DataFrame:
 
 
 def clean_landed_messages(chat_messages: DataFrame, exports: DataFrame,
-                          channel_names: DataFrame | None = None) -> DataFrame:
+                          channel_names: DataFrame | None = None,
+                          columns: list[str] | None = None) -> DataFrame:
     """The cleaned message table of flattened archives.
 
     With ``channel_names`` the table carries ``channel_name``; without, the
     join is skipped, which analyses that never read the name should prefer.
+    ``columns`` names the cleaned columns a job reads (default: all); raw
+    columns no job needs are neither scanned nor shuffled.
     """
-    unnamed = clean_raw_messages(earliest_deliveries(chat_messages), exports)
+    landed = chat_messages.select(*MESSAGE_KEY, "ingested_at", *payload_for(columns))
+    unnamed = clean_raw_messages(earliest_deliveries(landed, payload_for(columns)), exports)
     if channel_names is None:
         return unnamed
     return attach_channel_names(unnamed, distinct_channel_index(channel_names))
@@ -103,4 +129,5 @@ def clean_landed_messages(chat_messages: DataFrame, exports: DataFrame,
 
 def landed_timestamp_quarantine(chat_messages: DataFrame) -> DataFrame:
     """Message keys of flattened archives whose earliest copy has a bad send time."""
-    return quarantine_rows(earliest_deliveries(chat_messages))
+    landed = chat_messages.select(*MESSAGE_KEY, "ingested_at", "raw_ts")
+    return quarantine_rows(earliest_deliveries(landed, ["raw_ts"]))

@@ -55,7 +55,7 @@ def unused_index_entries(landed: DataFrame, channel_names: DataFrame) -> DataFra
 def archive_validation_report(landed: DataFrame, channel_names: DataFrame,
                               exports: DataFrame) -> DataFrame:
     """Rows, distinct keys, duplicates, bad send times and index coverage per archive."""
-    keys = earliest_deliveries(landed)
+    keys = earliest_deliveries(landed.select(*MESSAGE_KEY, "ingested_at", "raw_ts"), ["raw_ts"])
     index = distinct_channel_index(channel_names).select(
         "archive_id", "channel_id", F.lit(True).alias("_listed"))
     flagged = keys.join(index, ["archive_id", "channel_id"], "left")

@@ -13,7 +13,7 @@ BY = ["archive_id"]
 
 def message_summary(spark: SparkSession, root: str) -> DataFrame:
     """Messages, attachments and sending-time equivalents per archive."""
-    return summary.message_summary(landed_messages(spark, root), BY)
+    return summary.message_summary(landed_messages(spark, root, columns=["ts_local", "attachments"]), BY)
 
 
 def character_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -44,22 +44,22 @@ def compare_letter_frequency(spark: SparkSession, root: str) -> DataFrame:
 
 def active_years(spark: SparkSession, root: str) -> DataFrame:
     """Local years with at least one message, per archive."""
-    return timeline.active_years(landed_messages(spark, root), BY)
+    return timeline.active_years(landed_messages(spark, root, columns=["ts_local"]), BY)
 
 
 def messages_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Messages per local month, zero-filled over active years."""
-    return timeline.messages_by_month(landed_messages(spark, root), BY)
+    return timeline.messages_by_month(landed_messages(spark, root, columns=["ts_local"]), BY)
 
 
 def messages_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Messages per local hour of day, 24 rows per archive."""
-    return timeline.messages_by_hour(landed_messages(spark, root), BY)
+    return timeline.messages_by_hour(landed_messages(spark, root, columns=["ts_local"]), BY)
 
 
 def messages_by_year_hour(spark: SparkSession, root: str) -> DataFrame:
     """24-hour profile of every active year, with the year's total."""
-    return timeline.messages_by_year_hour(landed_messages(spark, root), BY)
+    return timeline.messages_by_year_hour(landed_messages(spark, root, columns=["ts_local"]), BY)
 
 
 def length_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -79,7 +79,7 @@ def length_by_year_hour(spark: SparkSession, root: str) -> DataFrame:
 
 def month_crosstab_counts(spark: SparkSession, root: str) -> DataFrame:
     """Year x month matrix of message counts per archive."""
-    return timeline.month_crosstab(landed_messages(spark, root), BY, "count")
+    return timeline.month_crosstab(landed_messages(spark, root, columns=["ts_local"]), BY, "count")
 
 
 def month_crosstab_lengths(spark: SparkSession, root: str) -> DataFrame:
@@ -89,7 +89,7 @@ def month_crosstab_lengths(spark: SparkSession, root: str) -> DataFrame:
 
 def hour_crosstab_counts(spark: SparkSession, root: str) -> DataFrame:
     """Year x hour matrix of message counts per archive."""
-    return timeline.hour_crosstab(landed_messages(spark, root), BY, "count")
+    return timeline.hour_crosstab(landed_messages(spark, root, columns=["ts_local"]), BY, "count")
 
 
 def hour_crosstab_lengths(spark: SparkSession, root: str) -> DataFrame:
@@ -134,7 +134,7 @@ def channel_top_words(spark: SparkSession, root: str) -> DataFrame:
 
 def channel_messages_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Messages per archive, channel and local month, zero-filled per channel."""
-    return timeline.messages_by_month(landed_messages(spark, root), ["archive_id", "channel_id"])
+    return timeline.messages_by_month(landed_messages(spark, root, columns=["ts_local"]), ["archive_id", "channel_id"])
 
 
 def approx_vocabulary_size(spark: SparkSession, root: str) -> DataFrame:

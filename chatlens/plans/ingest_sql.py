@@ -13,8 +13,8 @@ FIRST_COPY = """
 first_copy AS (
   SELECT archive_id, channel_id, num, raw_id, raw_ts, contents, raw_attachments
   FROM (SELECT *, row_number() OVER (PARTITION BY archive_id, channel_id, num
-                                     ORDER BY ingested_at, raw_id, raw_ts NULLS FIRST, contents NULLS FIRST,
-                                              raw_attachments NULLS FIRST) AS rn
+                                     ORDER BY ingested_at, raw_ts, raw_id, raw_attachments NULLS FIRST,
+                                              contents NULLS FIRST) AS rn
         FROM chat_messages)
   WHERE rn = 1
 )"""

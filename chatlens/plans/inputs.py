@@ -11,11 +11,16 @@ from chatlens.operators.cleaning import clean_landed_messages
 from chatlens.operators.ingest import all_clean_messages, ingest_members
 
 
-def landed_messages(spark: SparkSession, root: str, with_names: bool = False) -> DataFrame:
-    """Cleaned messages of flattened archives (M of the per-archive analyses)."""
+def landed_messages(spark: SparkSession, root: str, with_names: bool = False,
+                    columns: list[str] | None = None) -> DataFrame:
+    """Cleaned messages of flattened archives (M of the per-archive analyses).
+
+    ``columns`` lists the cleaned columns the caller reads, so the rest of the
+    landed payload is pruned before the dedupe shuffle.
+    """
     names = sources.channel_names(spark, root) if with_names else None
     return clean_landed_messages(sources.chat_messages(spark, root), sources.exports(spark, root),
-                                 names)
+                                 names, columns)
 
 
 def member_messages(spark: SparkSession, root: str, with_names: bool = True) -> DataFrame:

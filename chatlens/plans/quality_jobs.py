@@ -39,7 +39,7 @@ def unused_index_entries(spark: SparkSession, root: str) -> DataFrame:
 
 def channel_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per archive and channel activity with the channel name."""
-    return quality.channel_activity(landed_messages(spark, root),
+    return quality.channel_activity(landed_messages(spark, root, columns=["ts_local", "attachments"]),
                                     distinct_channel_index(sources.channel_names(spark, root)))
 
 
