@@ -30,17 +30,23 @@ def archive_sequence(exports: DataFrame) -> DataFrame:
 
 
 def merge_account_messages(messages: DataFrame, exports: DataFrame) -> DataFrame:
-    """One row per (account_id, message_id) over the cleaned tables of all archives."""
+    """One row per (account_id, message_id) over the cleaned tables of all archives.
+
+    One shuffle on (account, message id) serves both steps: first each archive's
+    copy of a message is reduced to its smallest (channel, position), then the
+    latest archive's copy wins.  The second step needs no further shuffle or
+    sort, since its groups are prefixes of the first step's.
+    """
     seq = archive_sequence(exports).select("archive_id", "account_id", "archive_seq")
-    tagged = messages.join(seq, "archive_id")
-    payload = F.struct("archive_id", "channel_id", "ts_utc", "ts_local", "contents",
-                       "attachments", "channel_name")
-    # Latest archive first, then the smallest (channel_id, num) inside it.
-    preference = F.struct((-F.col("archive_seq")).alias("s"), "channel_id", "num")
-    merged = tagged.groupBy("account_id", "message_id").agg(
-        F.min_by(payload, preference).alias("_v"),
+    tagged = messages.join(seq, "archive_id").repartition("account_id", "message_id")
+    per_archive = tagged.groupBy("account_id", "message_id", "archive_id", "archive_seq").agg(
+        F.min(F.struct("channel_id", "num", "ts_utc", "ts_local", "contents", "attachments",
+                       "channel_name")).alias("v"))
+    merged = per_archive.groupBy("account_id", "message_id").agg(
+        F.max_by(F.struct("archive_id", "v"), "archive_seq").alias("_latest"),
         F.min_by("archive_id", "archive_seq").alias("first_archive_id"),
-        F.count_distinct("archive_id").cast("int").alias("n_archives"))
-    return merged.select("account_id", "message_id", "_v.archive_id", "first_archive_id",
-                         "n_archives", "_v.channel_id", "_v.ts_utc", "_v.ts_local",
-                         "_v.contents", "_v.attachments", "_v.channel_name")
+        F.count(F.lit(1)).cast("int").alias("n_archives"))
+    return merged.select("account_id", "message_id", "_latest.archive_id", "first_archive_id",
+                         "n_archives", "_latest.v.channel_id", "_latest.v.ts_utc",
+                         "_latest.v.ts_local", "_latest.v.contents", "_latest.v.attachments",
+                         "_latest.v.channel_name")
