@@ -27,8 +27,12 @@ def lowered_length(contents: Column) -> Column:
 
 
 def code_points(contents: Column) -> Column:
-    """Array of the code points of the lower-cased text (null for null text)."""
-    return F.regexp_extract_all(F.lower(contents), F.lit("(?s)."), 0)
+    """Array of the code points of the lower-cased text (null for null text).
+
+    Splitting on the empty pattern cuts between code points (a surrogate pair
+    stays whole); empty text yields one empty piece, which is removed.
+    """
+    return F.array_remove(F.split(F.lower(contents), ""), "")
 
 
 def letters(contents: Column) -> Column:

@@ -34,7 +34,7 @@ def word_counts(messages: DataFrame, by: list[str]) -> DataFrame:
 
 def ranked_word_counts(messages: DataFrame, by: list[str]) -> DataFrame:
     """Word counts with the lowest and highest rank of tied words."""
-    return with_count_ranks(materialize(word_counts(messages, by)), by).select(
+    return with_count_ranks(materialize(word_counts(messages, by), "word_counts"), by).select(
         *by, "word", "n", "rank_min", "rank_max")
 
 
@@ -59,7 +59,8 @@ def _vocabulary_size(counts: DataFrame, by: list[str]):
 def trend_pages(messages: DataFrame, by: list[str], page_size: int = PAGE_SIZE,
                 max_pages: int = MAX_PAGES) -> DataFrame:
     """Whole pages of trend words: 25 x min(V div 25, 10) words by total use."""
-    return pages_from_counts(materialize(word_counts(messages, by)), by, page_size, max_pages)
+    return pages_from_counts(materialize(word_counts(messages, by), "word_counts"), by,
+                             page_size, max_pages)
 
 
 def pages_from_counts(counts: DataFrame, by: list[str], page_size: int = PAGE_SIZE,
@@ -96,10 +97,11 @@ def word_trends(messages: DataFrame, by: list[str]) -> DataFrame:
     """
     # The monthly counts feed three branches (totals, axis years, series), so
     # they are computed once and kept.
-    monthly = materialize(word_month_counts(messages, by))
+    monthly = materialize(word_month_counts(messages, by), "word_month_counts")
     # Totals per word come from the monthly counts, so the text is tokenized once.
     totals = monthly.groupBy(*by, "word").agg(F.sum("n").alias("n"))
-    pages = pages_from_counts(totals, by)
+    # The pages (at most 250 words per group) feed the axis and the counts.
+    pages = materialize(pages_from_counts(totals, by), "trend_pages")
     # A group's word years: a handful of calendar years, collected per group.
     years = monthly.groupBy(*by).agg(F.array_sort(F.collect_set("year")).alias("_years"))
     if by:

@@ -81,16 +81,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write an intermediate result to the shared checkpoint folder and cut its
-    lineage, for results that several branches of a plan read.
+def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """Write an intermediate result as Parquet under the shared folder and read
+    it back, for results that several branches of a plan read.
 
     Without it, each branch would rerun the whole pipeline below the result
     (Catalyst prunes each branch differently, so their shuffles are not
-    shared).  The checkpoint survives the loss of any executor.
+    shared).  The written table cuts the lineage, so it also survives the loss
+    of any executor, and it is computed once (a checkpointed RDD would be
+    computed a second time to be saved).
     """
     spark = df.sparkSession
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared_root(spark) + "/checkpoints")
-    return df.checkpoint(eager=True)
+    path = job_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
