@@ -32,13 +32,13 @@ def archive_sequence(exports: DataFrame) -> DataFrame:
 def merge_account_messages(messages: DataFrame, exports: DataFrame) -> DataFrame:
     """One row per (account_id, message_id) over the cleaned tables of all archives.
 
-    One shuffle on (account, message id) serves both steps: first each archive's
-    copy of a message is reduced to its smallest (channel, position), then the
-    latest archive's copy wins.  The second step needs no further shuffle or
-    sort, since its groups are prefixes of the first step's.
+    First each archive's copy of a message is reduced to its smallest (channel,
+    position), then the latest archive's copy wins.  Both steps aggregate
+    partially before their shuffle, so even an id repeated across a large share
+    of the rows (corrupt exports) is collapsed inside each task first.
     """
     seq = archive_sequence(exports).select("archive_id", "account_id", "archive_seq")
-    tagged = messages.join(seq, "archive_id").repartition("account_id", "message_id")
+    tagged = messages.join(seq, "archive_id")
     per_archive = tagged.groupBy("account_id", "message_id", "archive_id", "archive_seq").agg(
         F.min(F.struct("channel_id", "num", "ts_utc", "ts_local", "contents", "attachments",
                        "channel_name")).alias("v"))
