@@ -1,7 +1,7 @@
 """The report job: every per-archive analysis over both archive forms, each
 written as its own table, plus each archive's word ranking as text.
 
-The message table of both forms is written once to the job folder and read back,
+The message table of both forms is written once to the shared folder and read back,
 so the thirteen analyses share one scan of a narrow table and a lost executor
 never forces the ingestion to run again.  Result tables are partitioned by
 archive and written with dynamic partition overwrite: reprocessing an archive
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from chatlens import sources
 from chatlens.operators import letters, summary, timeline, words
 from chatlens.operators.ingest import all_clean_messages
-from chatlens.session import job_folder
+from chatlens.session import job_folder, materialize
 
 BY = ["archive_id"]
 
@@ -66,11 +66,9 @@ def write_report(spark: SparkSession, messages: DataFrame, baseline: DataFrame,
                  out: str) -> DataFrame:
     """Write every result table under ``out``; return (name, row_count) rows,
     row_count being the rows stored for the archives of ``messages``."""
-    staged = f"{out}/_messages"
     narrow = messages.select("archive_id", "channel_id", "num", "ts_utc", "ts_local",
                              "contents", "attachments")
-    narrow.write.mode("overwrite").parquet(staged)
-    m = spark.read.parquet(staged)
+    m = materialize(narrow, "report_messages")
     archives = m.select("archive_id").distinct()
     counts = []
     tables = report_tables(m, baseline)

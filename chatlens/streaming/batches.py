@@ -13,8 +13,15 @@ def batch_path(out: str, table: str, epoch: int) -> str:
 
 
 def write_batch(df: DataFrame, out: str, table: str, epoch: int) -> None:
-    """Write one batch's rows; a replay of the batch replaces them."""
-    df.write.mode("overwrite").parquet(batch_path(out, table, epoch))
+    """Write one batch's rows once.
+
+    A replayed batch whose output was completed (``_SUCCESS`` present) is not
+    written again; an attempt that failed before completing is replaced.
+    """
+    path = batch_path(out, table, epoch)
+    if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        return
+    df.write.mode("overwrite").parquet(path)
 
 
 def read_table(spark: SparkSession, out: str, table: str, schema: str,
