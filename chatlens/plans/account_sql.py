@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the account and corpus analyses.
+"""Expected-result SQL (DuckDB dialect) for the account and corpus analyses.
 
 ``a`` is the merged account message table (see ``MERGE_ACCOUNT_MESSAGES``).
 """

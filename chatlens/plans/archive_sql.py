@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the per-archive analyses return.
+"""Expected-result SQL (DuckDB dialect) stating what the per-archive analyses return.
 
 Each constant is a complete query over the datasets registered as views under
 their own names.  ``m`` is the cleaned landed message table.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the ingestion jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the ingestion jobs return.
 
 Each constant is a complete query over the datasets registered as views under
 their own names; the test suite runs them in DuckDB and compares the results

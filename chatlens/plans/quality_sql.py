@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the load-quality and lineage jobs."""
+"""Expected-result SQL (DuckDB dialect) for the load-quality and lineage jobs."""
 
 from chatlens.plans.ingest_sql import (ACCEPTED_TIME, ALL_MESSAGES_CTE, FIRST_COPY, LANDED_CTE,
                                        MEMBERS_CTE)
