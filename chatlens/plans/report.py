@@ -3,9 +3,10 @@ written as its own table, plus each archive's word ranking as text.
 
 The message table of both forms is written once to the shared folder and read back,
 so the thirteen analyses share one scan of a narrow table and a lost executor
-never forces the ingestion to run again.  Result tables are partitioned by
-archive and written with dynamic partition overwrite: reprocessing an archive
-replaces exactly that archive's rows.
+never forces the ingestion to run again.  Result tables are partitioned by a
+hash bucket of the archive (a fixed number of folders however many archives
+there are); reprocessing an archive rewrites only its bucket and replaces
+exactly that archive's rows.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from chatlens import sources
 from chatlens.operators import letters, summary, timeline, words
 from chatlens.operators.ingest import all_clean_messages
+from chatlens.operators.upserts import replace_archive_rows
 from chatlens.session import job_folder, materialize
 
 BY = ["archive_id"]
@@ -58,6 +60,11 @@ def write_word_rankings(top: DataFrame, path: str) -> None:
      .partitionBy("archive_id").text(path))
 
 
+def read_report_table(spark: SparkSession, path: str) -> DataFrame:
+    """A report table without its storage bucket column."""
+    return spark.read.parquet(path).drop("bucket")
+
+
 def read_word_rankings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select("archive_id", F.col("value").alias("line"))
 
@@ -74,16 +81,12 @@ def write_report(spark: SparkSession, messages: DataFrame, baseline: DataFrame,
     tables = report_tables(m, baseline)
     for name, df in tables.items():
         path = f"{out}/{name}"
-        # Results are small per archive (at most a few thousand rows), so one
-        # task writes each archive's folder as a single file.
-        (df.repartition("archive_id").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("archive_id").parquet(path))
-        # Rows now stored for the archives of this run (other archives' folders
-        # are left as they were).
+        replace_archive_rows(spark, df, path)
+        # Rows now stored for the archives of this run.
         written = spark.read.parquet(path).join(archives, "archive_id", "left_semi")
         counts.append((name, written.count()))
-    write_word_rankings(spark.read.parquet(f"{out}/top_words"), f"{out}/word_rankings")
+    top = spark.read.parquet(f"{out}/top_words").join(archives, "archive_id", "left_semi")
+    write_word_rankings(top.drop("bucket"), f"{out}/word_rankings")
     return spark.createDataFrame(counts, "name string, row_count long")
 
 

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from chatlens import sources
 from chatlens.operators.ingest import all_clean_messages
-from chatlens.plans.report import read_word_rankings, report_tables, write_report
+from chatlens.plans.report import read_report_table, read_word_rankings, report_tables, write_report
+
+from conftest import rows
 
 
 def test_report_tables_and_rewrite(spark, data_dir, scratch):
@@ -22,9 +24,11 @@ def test_report_tables_and_rewrite(spark, data_dir, scratch):
     alone = m.where(F.col("archive_id") == one)
     again = {r.name: r.row_count for r in write_report(spark, alone, baseline, out).collect()}
     assert again == {name: df.count() for name, df in report_tables(alone, baseline).items()}
-    totals = {name: spark.read.parquet(f"{out}/{name}").count() for name in counts}
+    totals = {name: read_report_table(spark, f"{out}/{name}").count() for name in counts}
     assert totals == counts
+    for name, df in report_tables(m, baseline).items():
+        assert rows(read_report_table(spark, f"{out}/{name}").select(*df.columns)) == rows(df)
     lines = read_word_rankings(spark, f"{out}/word_rankings")
-    top = spark.read.parquet(f"{out}/top_words")
+    top = read_report_table(spark, f"{out}/top_words")
     assert lines.count() == top.count()
     assert lines.where(~F.col("line").rlike(r"^\s*\d+  \S")).count() == 0
