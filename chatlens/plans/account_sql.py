@@ -3,12 +3,10 @@
 ``a`` is the merged account message table (see ``MERGE_ACCOUNT_MESSAGES``).
 """
 
-from chatlens.plans.archive_sql import (WORD_PATTERN, _book, _retyping, _sending, hour_label,
-                                        month_label, tokens, ulower)
+from chatlens.plans.archive_sql import (_book, _retyping, _sending, hour_label, month_label,
+                                        tokens, ulower)
 from chatlens.plans.ingest_sql import ALL_MESSAGES_CTE
 
-del WORD_PATTERN
-
 ACCOUNT_MESSAGE_SUMMARY = f"""{ALL_MESSAGES_CTE},
 t AS (SELECT account_id, count(*) AS n_messages, count(attachments) AS n_with_attachments,
              CAST(coalesce(sum(length({ulower('contents')})), 0) AS BIGINT) AS n_chars,

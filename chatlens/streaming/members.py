@@ -10,7 +10,6 @@ so an index that lands later fills the names of rows written earlier.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chatlens.operators.cleaning import CLEAN_COLUMNS, attach_channel_names, clean_raw_messages
 from chatlens.operators.members import (malformed_members, parse_channel_index,
