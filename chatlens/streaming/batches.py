@@ -12,7 +12,8 @@ def batch_path(out: str, table: str, epoch: int) -> str:
     return f"{out}/{table}/epoch={epoch}"
 
 
-def write_batch(df: DataFrame, out: str, table: str, epoch: int) -> None:
+def write_batch(df: DataFrame, out: str, table: str, epoch: int,
+                partition_by: list[str] | None = None) -> None:
     """Write one batch's rows once.
 
     A replayed batch whose output was completed (``_SUCCESS`` present) is not
@@ -21,7 +22,10 @@ def write_batch(df: DataFrame, out: str, table: str, epoch: int) -> None:
     path = batch_path(out, table, epoch)
     if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
         return
-    df.write.mode("overwrite").parquet(path)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
 
 
 def read_table(spark: SparkSession, out: str, table: str, schema: str,

@@ -27,7 +27,10 @@ from chatlens.operators.timeline import hour_spine, month_spine
 from chatlens.sources.tables import CHAT_MESSAGES_SCHEMA
 from chatlens.streaming.batches import file_stream, read_table, run_stream, write_batch
 
-KEY_SCHEMA = "archive_id string, channel_id string, num int"
+KEY_SCHEMA = "archive_id string, channel_id string, num int, bucket int"
+# Keys written so far are stored by a hash bucket of the archive, so a batch
+# only reads the keys of the buckets its own archives fall in.
+KEY_BUCKETS = 64
 CLEAN_SCHEMA = ("archive_id string, channel_id string, num int, message_id string, "
                 "ts_utc timestamp_ntz, ts_local timestamp_ntz, contents string, "
                 "attachments string, channel_name string")
@@ -62,18 +65,24 @@ class LandedMessageStream:
         return file_stream(self.spark, self.source, CHAT_MESSAGES_SCHEMA, self.max_files)
 
     def process(self, batch: DataFrame, epoch: int) -> None:
-        seen = read_table(self.spark, self.out, "keys", KEY_SCHEMA, before_epoch=epoch)
-        first = earliest_deliveries(batch)
+        first = earliest_deliveries(batch).withColumn(
+            "bucket", F.pmod(F.xxhash64("archive_id"), F.lit(KEY_BUCKETS)).cast("int")).persist()
+        # At most KEY_BUCKETS small integers.
+        touched = [r.bucket for r in first.select("bucket").distinct().collect()]
+        seen = read_table(self.spark, self.out, "keys", KEY_SCHEMA, before_epoch=epoch) \
+            .where(F.col("bucket").isin(touched))
         new = first.join(seen.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
         new = new.persist()
         try:
-            write_batch(new.select(*MESSAGE_KEY), self.out, "keys", epoch)
+            write_batch(new.select(*MESSAGE_KEY, "bucket"), self.out, "keys", epoch,
+                        partition_by=["bucket"])
             write_batch(quarantine_rows(new), self.out, "quarantine", epoch)
             clean = attach_channel_names(clean_raw_messages(new, self.exports), self.index)
             write_batch(clean, self.out, "clean", epoch)
             self._write_counts(clean, epoch)
         finally:
             new.unpersist()
+            first.unpersist()
 
     def _write_counts(self, clean: DataFrame, epoch: int) -> None:
         if "month_counts" in self.counts:
