@@ -92,8 +92,9 @@ def word_trends(messages: DataFrame, by: list[str]) -> DataFrame:
     """Zero-filled monthly series of every trend word.
 
     The axis is months 1-12 of each year in which any word occurs in the group.
-    Month counts are restricted to trend words (at most 250 per group) before
-    the fill, so only the series that are shown are ever made dense.
+    Month counts are restricted to trend words (at most 250 per group) and
+    gathered per word into a map of at most 12 x years entries, so the dense
+    series are generated from small rows without a join on the series itself.
     """
     # The monthly counts feed three branches (totals, axis years, series), so
     # they are computed once and kept.
@@ -104,17 +105,21 @@ def word_trends(messages: DataFrame, by: list[str]) -> DataFrame:
     pages = materialize(pages_from_counts(totals, by), "trend_pages")
     # A group's word years: a handful of calendar years, collected per group.
     years = monthly.groupBy(*by).agg(F.array_sort(F.collect_set("year")).alias("_years"))
+    month_key = F.col("year") * 100 + F.col("month")
+    series = (monthly.join(pages.select(*by, "word"), [*by, "word"], "left_semi")
+              .groupBy(*by, "word")
+              .agg(F.map_from_entries(F.collect_list(F.struct(month_key, F.col("n")))).alias("_series")))
+    rows = pages.join(series, [*by, "word"], "left")
     if by:
-        axis = pages.join(years, by)
+        rows = rows.join(years, by)
     else:
-        axis = pages.withColumn("_years", years.select("_years").scalar())
-    axis = (axis.select(*by, "word", "position", "page", F.explode("_years").alias("year"))
-            .select(*by, "word", "position", "page", "year",
-                    F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month")))
-    trend_counts = monthly.join(pages.select(*by, "word"), [*by, "word"], "left_semi")
-    filled = axis.join(trend_counts, [*by, "word", "year", "month"], "left")
-    return filled.select(*by, "word", "position", "page", "year", "month",
-                         F.coalesce("n", F.lit(0)).cast("long").alias("n"))
+        rows = rows.withColumn("_years", years.select("_years").scalar())
+    dense = (rows.select(*by, "word", "position", "page", "_series",
+                         F.explode("_years").alias("year"))
+             .select(*by, "word", "position", "page", "_series", "year",
+                     F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month")))
+    return dense.select(*by, "word", "position", "page", "year", "month",
+                        F.coalesce(F.col("_series")[month_key], F.lit(0)).cast("long").alias("n"))
 
 
 def with_month_label(df: DataFrame) -> DataFrame:
