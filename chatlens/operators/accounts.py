@@ -32,21 +32,21 @@ def archive_sequence(exports: DataFrame) -> DataFrame:
 def merge_account_messages(messages: DataFrame, exports: DataFrame) -> DataFrame:
     """One row per (account_id, message_id) over the cleaned tables of all archives.
 
-    First each archive's copy of a message is reduced to its smallest (channel,
-    position), then the latest archive's copy wins.  Both steps aggregate
-    partially before their shuffle, so even an id repeated across a large share
-    of the rows (corrupt exports) is collapsed inside each task first.
+    A single aggregation, partial before its shuffle: the preferred copy is the
+    minimum of (-archive sequence, channel_id, num), i.e. the latest archive and
+    within it the smallest (channel, position); ``n_archives`` is the size of
+    the set of archive sequences, which is bounded by the account's archives
+    however many copies a message has.
     """
     seq = archive_sequence(exports).select("archive_id", "account_id", "archive_seq")
     tagged = messages.join(seq, "archive_id")
-    per_archive = tagged.groupBy("account_id", "message_id", "archive_id", "archive_seq").agg(
-        F.min(F.struct("channel_id", "num", "ts_utc", "ts_local", "contents", "attachments",
-                       "channel_name")).alias("v"))
-    merged = per_archive.groupBy("account_id", "message_id").agg(
-        F.max_by(F.struct("archive_id", "v"), "archive_seq").alias("_latest"),
+    payload = F.struct("archive_id", "channel_id", "ts_utc", "ts_local", "contents",
+                       "attachments", "channel_name")
+    preference = F.struct((-F.col("archive_seq")).alias("s"), "channel_id", "num")
+    merged = tagged.groupBy("account_id", "message_id").agg(
+        F.min_by(payload, preference).alias("_v"),
         F.min_by("archive_id", "archive_seq").alias("first_archive_id"),
-        F.count(F.lit(1)).cast("int").alias("n_archives"))
-    return merged.select("account_id", "message_id", "_latest.archive_id", "first_archive_id",
-                         "n_archives", "_latest.v.channel_id", "_latest.v.ts_utc",
-                         "_latest.v.ts_local", "_latest.v.contents", "_latest.v.attachments",
-                         "_latest.v.channel_name")
+        F.size(F.collect_set("archive_seq")).cast("int").alias("n_archives"))
+    return merged.select("account_id", "message_id", "_v.archive_id", "first_archive_id",
+                         "n_archives", "_v.channel_id", "_v.ts_utc", "_v.ts_local",
+                         "_v.contents", "_v.attachments", "_v.channel_name")
