@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from chatlens.llm.arrow import runs, text_bytes, text_slices
 from chatlens.llm.components import connected_components
+from chatlens.llm.words import PLACE, mixed, word_hashes, word_spans
 from chatlens.session import materialize
 
 #: Orders of the forest, and signature values each of them sorts by.
@@ -47,19 +48,8 @@ _HASHES = TREES * DEPTH
 _RANDOM = np.random.default_rng(20_240_229)
 _XOR = _RANDOM.integers(0, 2**32, _HASHES, dtype=np.uint32)
 _FACTOR = _RANDOM.integers(0, 2**31, _HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_BYTE = _RANDOM.integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BYTE[65:91] = _BYTE[97:123]  # A-Z count as a-z
-_PLACE = _RANDOM.integers(0, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
-_STEP = np.uint64(0x9E3779B97F4A7C15)
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    """Spread every bit of 64-bit values over the whole value (splitmix64)."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
 
 
 def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -70,33 +60,19 @@ def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
     a null text or one without words has none.
     """
     data, offsets = text_bytes(column)
-    solid = np.concatenate([[False], ~_SPACE[data], [False]])
-    # A text's border ends a word even if no white space stands there.
-    edges = np.flatnonzero(solid[1:] != solid[:-1])
-    starts, ends = edges[::2], edges[1::2]
-    inner = offsets[1:-1]
-    owner = np.searchsorted(starts, inner, side="right") - 1
-    cut = np.unique(inner[(owner >= 0) & (starts[owner] < inner) & (ends[owner] > inner)]) if len(starts) else inner[:0]
-    starts, ends = np.sort(np.concatenate([starts, cut])), np.sort(np.concatenate([ends, cut]))
-    if len(starts):
-        place = np.arange(len(data), dtype=np.int64) - np.repeat(
-            np.concatenate([[0], starts]), np.diff(np.concatenate([[0], starts, [len(data)]])))
-        power = np.cumprod(np.full(int(place.max()) + 1, _STEP))
-        values = _BYTE[data] * power[place]
-        values[_SPACE[data]] = 0
-        hashed = _mixed(np.add.reduceat(values, starts) + (ends - starts).astype(np.uint64))
-    else:
-        hashed = np.zeros(0, np.uint64)
+    solid = ~_SPACE[data]
+    starts, ends = word_spans(solid, offsets)
+    hashed = word_hashes(data, solid, starts, ends)
     first = np.searchsorted(starts, offsets)
     if len(hashed) >= words:
         n = len(hashed) - words + 1
-        joined = _mixed(sum((hashed[i:n + i] * _PLACE[i] for i in range(words)), np.zeros(n, np.uint64)))
+        joined = mixed(sum((hashed[i:n + i] * PLACE[i] for i in range(words)), np.zeros(n, np.uint64)))
     for start, stop in zip(first[:-1].tolist(), first[1:].tolist()):
         if stop - start >= words:
             yield np.unique(joined[start:stop - words + 1])
         elif stop > start:
-            short = sum((int(h) * int(_PLACE[i]) for i, h in enumerate(hashed[start:stop])), stop - start)
-            yield _mixed(np.array([short & (2**64 - 1)], np.uint64))
+            short = sum((int(h) * int(PLACE[i]) for i, h in enumerate(hashed[start:stop])), stop - start)
+            yield mixed(np.array([short & (2**64 - 1)], np.uint64))
         else:
             yield hashed[:0]
 
