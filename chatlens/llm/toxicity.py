@@ -28,7 +28,7 @@ PREFIXES = (4, 5, 6)
 #: Most labelled texts that the model is fitted on; they are chosen by a hash of their id.
 TRAINING_TEXTS = 20_000
 #: A term is used if its share among toxic texts differs by so many standard errors.
-LEAST_DEVIATION = 3.0
+LEAST_DEVIATION = 4.0
 #: Passes over the training texts, step size and shrinkage of the fit.
 PASSES, RATE, SHRINKAGE = 20, 0.1, 1e-4
 #: Score from which a text counts as toxic.
