@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 #: Queries that one unit of work holds.
 GROUP_QUERIES = 2048
+#: Candidates that a lane has at least; each lane gives results of its own for every query.
+LANE_CANDIDATES = 8192
 
 
 def usable_vectors(table: DataFrame, vector: str = "embedding") -> DataFrame:
@@ -40,7 +42,7 @@ def deal_units(queries: DataFrame, candidates: DataFrame, *keys: str) -> DataFra
     """
     parts = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     groups = max(1, -(-queries.count() // GROUP_QUERIES))
-    lanes = max(1, parts // groups)
+    lanes = max(1, min(parts // groups, candidates.count() // LANE_CANDIDATES))
 
     def dealt(count: int) -> Column:
         return F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
