@@ -169,11 +169,22 @@ def identify(texts: DataFrame) -> DataFrame:
         F.get(names, F.col("own").cast("int")).alias("text_language"))
 
 
-def page_languages(spark: SparkSession, root: str) -> DataFrame:
-    """Language of every row of ``pages`` from its text, its markup and its address."""
-    pages = spark.read.parquet(f"{root}/pages.parquet")
+def document_evidence(docs: DataFrame) -> DataFrame:
+    """Evidence of ``documents`` rows: the declared language, and the source in place of a host."""
+    nothing = F.lit(None).cast("string")
+    return docs.select(F.col("doc_id").alias("id"), "text", F.col("lang").alias("declared"), nothing.alias("suffix"), F.col("source").alias("host"))
+
+
+def page_evidence(pages: DataFrame) -> DataFrame:
+    """Evidence of ``pages`` rows: text between tags, the language of the markup, and the address."""
     host = F.nullif(F.lower(F.regexp_extract("url", "^[A-Za-z]+://(?:[^/@]*@)?([^/:?#]+)", 1)), F.lit(""))
-    texts = pages.select(F.col("page_id").alias("id"), F.regexp_replace("html", "<[^<>]*>", " ").alias("text"),
-                         F.regexp_extract("html", "(?i)<html[^<>]*?\\slang\\s*=\\s*[\"']?([A-Za-z]+)", 1).alias("declared"),
-                         F.substring_index(host, ".", -1).alias("suffix"), host.alias("host"))
-    return identify(texts).withColumnRenamed("id", "page_id")
+    return pages.select(F.col("page_id").alias("id"), F.regexp_replace("html", "<[^<>]*>", " ").alias("text"),
+                        F.regexp_extract("html", "(?i)<html[^<>]*?\\slang\\s*=\\s*[\"']?([A-Za-z]+)", 1).alias("declared"),
+                        F.substring_index(host, ".", -1).alias("suffix"), host.alias("host"))
+
+
+def corpus_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every row of ``documents`` (with its doc_id) and of ``pages`` (with its page_id)."""
+    documents = identify(document_evidence(spark.read.parquet(f"{root}/documents.parquet"))).withColumnRenamed("id", "doc_id")
+    pages = identify(page_evidence(spark.read.parquet(f"{root}/pages.parquet"))).withColumnRenamed("id", "page_id")
+    return documents.unionByName(pages, allowMissingColumns=True)

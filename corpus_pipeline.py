@@ -24,9 +24,7 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the corpus knows; those that fit none go."""
-    texts = docs.select(F.col("doc_id").alias("id"), "text", F.col("lang").alias("declared"), F.lit(None).cast("string").alias("suffix"),
-                        F.col("source").alias("host"))
-    found = languages.identify(texts).where(F.col("language") == languages.UNDETERMINED)
+    found = languages.identify(languages.document_evidence(docs)).where(F.col("language") == languages.UNDETERMINED)
     return _without(docs, found.withColumnRenamed("id", "doc_id"))
 
 
