@@ -110,7 +110,9 @@ class LongWordEncoder:
         return self.tokenizer.decode(values, skip_special_tokens=False)
 
 
-_encoder = lru_cache(maxsize=1)(LongWordEncoder)
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> LongWordEncoder:
+    return LongWordEncoder(path)
 
 
 def encode_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
