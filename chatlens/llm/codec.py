@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
@@ -31,7 +31,7 @@ from chatlens.llm.vocabulary import library_tokenizer, tokenizer_path
 #: Longest part of a word that is encoded as one piece.
 LEAF_CHARS = 4096
 #: Words whose ids a process remembers.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
 
 
 class LongWordEncoder:
@@ -39,18 +39,28 @@ class LongWordEncoder:
 
     def __init__(self, path: str, leaf_chars: int = LEAF_CHARS):
         self.tokenizer, self.leaf_chars = library_tokenizer(path), leaf_chars
-        with open(path, encoding="utf-8") as file:
-            content = json.load(file)
-        special = [x["content"] for x in content["added_tokens"]]
+        special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(f"({re.escape(x)})" for x in special) or "(?!)")
-        bare = content | {"added_tokens": [], "normalizer": None, "pre_tokenizer": None, "post_processor": None}
-        # The end of a word has tokens of its own, which parts from inside a word must not get.
-        self.ending = Tokenizer.from_str(json.dumps(bare))
-        self.inner = Tokenizer.from_str(json.dumps(bare | {"model": content["model"] | {"end_of_word_suffix": None}}))
-        self.suffix = content["model"].get("end_of_word_suffix") or ""
+        self.suffix = self.tokenizer.model.end_of_word_suffix or ""
         self.tokens = [self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())]
         self.known: dict[str, bytes] = {"": b""}
 
+    def _for_words(self, **model: None) -> Tokenizer:
+        """The tokenizer without its steps before and after the merges."""
+        content = json.loads(self.tokenizer.to_str())
+        content |= {"added_tokens": [], "normalizer": None, "pre_tokenizer": None, "post_processor": None}
+        return Tokenizer.from_str(json.dumps(content | {"model": content["model"] | model}))
+
+    @cached_property
+    def ending(self) -> Tokenizer:
+        """Encodes the last part of a word."""
+        return self._for_words()
+
+    @cached_property
+    def inner(self) -> Tokenizer:
+        """Encodes parts from inside a word, which must not get the tokens for the end of one."""
+        return self._for_words(end_of_word_suffix=None)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         split = [text.replace("\n", " ").split(" ") for text in texts]

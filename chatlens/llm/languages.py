@@ -59,7 +59,7 @@ def letter_sequences(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     row = np.repeat(np.arange(len(column)), np.diff(offsets))
     folded = _FOLDED[data]
     solid = np.ones(len(folded), bool)
-    solid[1:] = (folded[1:] != 32) | (folded[:-1] != 32)
+    solid[1:] = (folded[1:] != 32) | (folded[:-1] != 32) | (row[1:] != row[:-1])
     folded, row = folded[solid], row[solid]
     if len(folded) < 3:
         return row[:0], row[:0]
