@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 # A send time is a UTC wall time written YYYY-MM-DD, a space or T, HH:MM:SS and
 # an optional fraction of 1 to 6 digits, with nothing after it.
-ACCEPTED_TIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+ACCEPTED_TIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 # The same followed by Z or a +HH:MM / -HH:MM offset (rejected as 'offset').
-OFFSET_TIME = r"^(\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})$"
+OFFSET_TIME = r"^(\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})\z"
 
 
 def _to_ntz(text: Column) -> Column:

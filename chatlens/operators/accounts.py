@@ -40,13 +40,14 @@ def merge_account_messages(messages: DataFrame, exports: DataFrame) -> DataFrame
     """
     seq = archive_sequence(exports).select("archive_id", "account_id", "archive_seq")
     tagged = messages.join(seq, "archive_id")
-    payload = F.struct("archive_id", "channel_id", "ts_utc", "ts_local", "contents",
-                       "attachments", "channel_name")
+    # Columns that the messages don't carry are left out of the result.
+    carried = [c for c in ("archive_id", "channel_id", "ts_utc", "ts_local", "contents", "attachments",
+                           "channel_name") if c in messages.columns]
+    payload = F.struct(*carried)
     preference = F.struct((-F.col("archive_seq")).alias("s"), "channel_id", "num")
     merged = tagged.groupBy("account_id", "message_id").agg(
         F.min_by(payload, preference).alias("_v"),
         F.min_by("archive_id", "archive_seq").alias("first_archive_id"),
         F.size(F.collect_set("archive_seq")).cast("int").alias("n_archives"))
     return merged.select("account_id", "message_id", "_v.archive_id", "first_archive_id",
-                         "n_archives", "_v.channel_id", "_v.ts_utc", "_v.ts_local",
-                         "_v.contents", "_v.attachments", "_v.channel_name")
+                         "n_archives", *(f"_v.{c}" for c in carried[1:]))

@@ -1,9 +1,11 @@
 """Monthly message volume forecast per account.
 
 The history of an account is its zero-filled monthly count from its first
-message up to the month of its latest export.  A least-squares line over the
-last 24 months of that history (SQL regression aggregates, one group per
-account) is extended over the following months; forecasts never go below 0.
+message up to the month before its latest export; the month of the export itself
+is not over yet and would bend the trend down.  A least-squares line over the whole
+history (SQL regression aggregates, one group per account) is extended over the
+months after the export; forecasts never go below 0.  An account whose only month
+is that of its export is forecast from that month.
 """
 
 from __future__ import annotations
@@ -13,7 +15,6 @@ from pyspark.sql import functions as F
 
 from chatlens.functions import month_label
 
-HISTORY_MONTHS = 24
 HORIZON = 3
 
 
@@ -29,18 +30,18 @@ def monthly_history(messages: DataFrame, exports: DataFrame) -> DataFrame:
         _month_index(F.year(F.max("requested_at")), F.month(F.max("requested_at"))).alias("t_last"))
     span = counts.groupBy("account_id").agg(F.min("t").alias("t_first")).join(latest, "account_id")
     # One row per month between the first message and the latest export.
-    months = span.select("account_id", "t_last", F.explode(
+    months = span.select("account_id", "t_last", (F.col("t_first") >= F.col("t_last")).alias("only_month"), F.explode(
         F.sequence(F.col("t_first"), F.greatest(F.col("t_first"), F.col("t_last")))).alias("t"))
     return months.join(counts, ["account_id", "t"], "left") \
-        .select("account_id", "t", "t_last", F.coalesce("n", F.lit(0)).alias("n"))
+        .select("account_id", "t", "t_last", "only_month", F.coalesce("n", F.lit(0)).alias("n"))
 
 
 def monthly_volume_forecast(messages: DataFrame, exports: DataFrame,
-                            history: int = HISTORY_MONTHS, horizon: int = HORIZON) -> DataFrame:
+                            horizon: int = HORIZON) -> DataFrame:
     """Forecast of the next ``horizon`` months after each account's latest export."""
     hist = monthly_history(messages, exports)
-    recent = hist.where(F.col("t") > F.col("t_last") - history)
-    fit = recent.groupBy("account_id").agg(
+    complete = hist.where((F.col("t") < F.col("t_last")) | F.col("only_month"))
+    fit = complete.groupBy("account_id").agg(
         F.max("t_last").alias("t_last"),
         F.count(F.lit(1)).cast("int").alias("history_months"),
         F.avg("n").alias("mean_n"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from chatlens.operators.cleaning import (CLEAN_COLUMNS, attach_channel_names,
+from chatlens.operators.cleaning import (CLEAN_COLUMNS, MESSAGE_KEY, attach_channel_names,
                                          clean_landed_messages, clean_raw_messages,
                                          quarantine_rows)
 from chatlens.operators.members import parse_channel_index, parse_message_members
@@ -30,9 +30,18 @@ def member_timestamp_quarantine(members: DataFrame) -> DataFrame:
 
 def all_clean_messages(chat_messages: DataFrame, members: DataFrame, exports: DataFrame,
                        channel_names: DataFrame | None = None,
-                       with_names: bool = True) -> DataFrame:
-    """Union of the cleaned tables of both archive forms (disjoint archives)."""
-    landed = clean_landed_messages(chat_messages, exports, channel_names if with_names else None)
+                       with_names: bool = True, columns: list[str] | None = None) -> DataFrame:
+    """Union of the cleaned tables of both archive forms (disjoint archives).
+
+    Channel names need ``channel_names``, the index of the landed archives.
+    ``columns`` names the cleaned columns that are read besides the message key;
+    the rest is neither scanned nor shuffled.
+    """
+    if with_names and channel_names is None:
+        raise ValueError("channel names need the channel_names table; pass it or with_names=False")
+    landed = clean_landed_messages(chat_messages, exports, channel_names if with_names else None,
+                                   None if with_names else columns)
     raw = ingest_members(members, exports, with_names)
-    cols = CLEAN_COLUMNS if with_names else [c for c in CLEAN_COLUMNS if c != "channel_name"]
+    cols = [c for c in CLEAN_COLUMNS if (with_names or c != "channel_name")
+            and (columns is None or c in columns or c in MESSAGE_KEY)]
     return landed.select(*cols).unionByName(raw.select(*cols))

@@ -36,13 +36,32 @@ def member_listing(members: DataFrame) -> DataFrame:
                     F.length("body").cast("long").alias("body_chars")))
 
 
+def _only_value(body: F.Column, schema: str) -> F.Column:
+    """The JSON value that makes up the whole body; null if anything follows it.
+
+    The parser stops after the first value, so the body is read as the elements
+    of an array, which must have exactly one.
+    """
+    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{schema}>")
+    return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
+
+
+def _plain_digits(number: F.Column) -> F.Column:
+    """A number written with an exponent or a fraction as plain digits; other text as it is."""
+    written = number.rlike(r"\A-?\d+(\.\d+)?([eE][+-]?\d+)?\z") & number.rlike("[.eE]")
+    return F.when(written, number.try_cast("decimal(38,0)").cast("string")).otherwise(number)
+
+
 def _parsed(members: DataFrame) -> DataFrame:
     """Selected members with their parsed body and a validity flag."""
     path = F.col("member_path")
     kind = member_kind(path)
     selected = members.withColumn("kind", kind).where(F.col("kind").isNotNull())
-    elements = F.from_json(F.when(F.col("kind") == "messages", F.col("body")), "array<variant>")
-    entries = F.from_json(F.when(F.col("kind") == "index", F.col("body")), "map<string,variant>")
+    # A repeated key keeps its last value, as in other JSON readers, whatever the session says.
+    members.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    elements = _only_value(F.when(F.col("kind") == "messages", F.col("body")), "array<variant>")
+    entries = F.try_variant_get(_only_value(F.when(F.col("kind") == "index", F.col("body")), "variant"),
+                                "$", "map<string,variant>")
     parsed = selected.select(
         "archive_id", "member_path", "kind", F.length("body").cast("long").alias("body_chars"),
         elements.alias("elements"), entries.alias("entries"))
@@ -94,7 +113,7 @@ def parse_message_members(members: DataFrame) -> DataFrame:
 
     return rows.select(
         "archive_id", "channel_id", F.col("num").cast("int").alias("num"),
-        field("ID").alias("raw_id"), field("Timestamp").alias("raw_ts"),
+        _plain_digits(field("ID")).alias("raw_id"), field("Timestamp").alias("raw_ts"),
         field("Contents").alias("contents"), field("Attachments").alias("raw_attachments"))
 
 

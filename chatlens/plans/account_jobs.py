@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens import sources
-from chatlens.operators import forecast, letters, profiles, summary, timeline, words
-from chatlens.plans.inputs import account_messages
+from chatlens.operators import forecast, letters, profiles, recap, summary, timeline, words
+from chatlens.operators.upserts import AccountMessageTable
+from chatlens.plans.inputs import SEND_TIME, account_messages, every_message
+from chatlens.plans.quality_jobs import channel_dimension_upsert
+from chatlens.session import job_folder
 
 BY = ["account_id"]
 
@@ -15,11 +18,12 @@ BY = ["account_id"]
 def merge_account_messages(spark: SparkSession, root: str) -> DataFrame:
     """Each account's messages, counted once across its overlapping exports.
 
-    This is the batch merge of all archives; ``AccountMessageTable`` in
-    :mod:`chatlens.operators.upserts` keeps the same table current when
-    archives arrive over time.
+    All archives of the folder are applied to a new account message table, which
+    later runs can keep current as archives arrive.
     """
-    return account_messages(spark, root, with_names=True)
+    table = AccountMessageTable(spark, job_folder(spark, "account-messages"))
+    table.apply_pending(every_message(spark, root), sources.exports(spark, root))
+    return table.current()
 
 
 def account_message_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -39,13 +43,13 @@ def account_message_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def account_messages_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Per account 24-hour activity profile with each hour's share."""
-    hourly = timeline.messages_by_hour(account_messages(spark, root, with_names=False), BY)
+    hourly = timeline.messages_by_hour(account_messages(spark, root, with_names=False, columns=SEND_TIME), BY)
     return timeline.hour_share(hourly, BY)
 
 
 def account_messages_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Per account monthly counts, zero-filled over its active years."""
-    return timeline.messages_by_month(account_messages(spark, root, with_names=False), BY)
+    return timeline.messages_by_month(account_messages(spark, root, with_names=False, columns=SEND_TIME), BY)
 
 
 def account_top_words(spark: SparkSession, root: str) -> DataFrame:
@@ -89,7 +93,7 @@ def corpus_messages_by_hour(spark: SparkSession, root: str) -> DataFrame:
 
 def corpus_messages_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Corpus monthly counts, zero-filled over its active years."""
-    return timeline.messages_by_month(account_messages(spark, root, with_names=False), [])
+    return timeline.messages_by_month(account_messages(spark, root, with_names=False, columns=SEND_TIME), [])
 
 
 def corpus_word_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -109,10 +113,16 @@ def corpus_word_trends(spark: SparkSession, root: str) -> DataFrame:
 
 def activity_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Accounts grouped by the shape of their 24-hour activity profile."""
-    return profiles.activity_profile_clusters(account_messages(spark, root, with_names=False))
+    return profiles.activity_profile_clusters(account_messages(spark, root, with_names=False, columns=SEND_TIME))
 
 
 def monthly_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Each account's message count forecast for the months after its latest export."""
-    return forecast.monthly_volume_forecast(account_messages(spark, root, with_names=False),
+    return forecast.monthly_volume_forecast(account_messages(spark, root, with_names=False, columns=SEND_TIME),
                                             sources.exports(spark, root))
+
+
+def account_year_recap(spark: SparkSession, root: str) -> DataFrame:
+    """Each account's recap of every local year."""
+    messages = account_messages(spark, root, with_names=False, columns=[*SEND_TIME, "contents"])
+    return recap.account_year_recap(messages, channel_dimension_upsert(spark, root))

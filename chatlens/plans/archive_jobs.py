@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chatlens import sources
-from chatlens.operators import letters, sketches, summary, timeline, words
-from chatlens.plans.inputs import landed_messages
+from chatlens.operators import attachments, letters, sketches, summary, timeline, words
+from chatlens.plans.inputs import every_message, landed_messages
 
 BY = ["archive_id"]
 
@@ -151,3 +151,8 @@ def approx_distinct_messages(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct messages per account over its flattened exports."""
     return sketches.approx_distinct_messages(sources.chat_messages(spark, root),
                                              sources.exports(spark, root))
+
+
+def attachment_types(spark: SparkSession, root: str) -> DataFrame:
+    """Per archive of either form, attachments by file extension."""
+    return attachments.attachment_types(every_message(spark, root, with_names=False, columns=["attachments"]), BY)

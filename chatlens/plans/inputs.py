@@ -29,17 +29,26 @@ def member_messages(spark: SparkSession, root: str, with_names: bool = True) ->
                           with_names)
 
 
-def every_message(spark: SparkSession, root: str, with_names: bool = True) -> DataFrame:
+def every_message(spark: SparkSession, root: str, with_names: bool = True,
+                  columns: list[str] | None = None) -> DataFrame:
     """Cleaned messages of both archive forms."""
     return all_clean_messages(sources.chat_messages(spark, root),
                               sources.export_members(spark, root),
                               sources.exports(spark, root),
-                              sources.channel_names(spark, root), with_names)
+                              sources.channel_names(spark, root), with_names, columns)
 
 
-def account_messages(spark: SparkSession, root: str, with_names: bool = True) -> DataFrame:
-    """Each account's distinct messages over all its exports (merged)."""
-    messages = every_message(spark, root, with_names)
-    if not with_names:
+#: Cleaned columns that tell when a message was sent; jobs on these alone never scan message text.
+SEND_TIME = ["message_id", "ts_utc", "ts_local"]
+
+
+def account_messages(spark: SparkSession, root: str, with_names: bool = True,
+                     columns: list[str] | None = None) -> DataFrame:
+    """Each account's distinct messages over all its exports (merged).
+
+    ``columns`` names the cleaned columns the caller reads (default: all).
+    """
+    messages = every_message(spark, root, with_names, columns)
+    if not with_names and columns is None:
         messages = messages.withColumn("channel_name", F.lit(None).cast("string"))
     return merge_account_messages(messages, sources.exports(spark, root))

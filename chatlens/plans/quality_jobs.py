@@ -50,7 +50,7 @@ def account_zone_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def export_delta(spark: SparkSession, root: str) -> DataFrame:
     """New, kept and vanished messages of each archive against the previous one."""
-    return lineage.export_delta(every_message(spark, root, with_names=False),
+    return lineage.export_delta(every_message(spark, root, with_names=False, columns=["message_id"]),
                                 sources.exports(spark, root))
 
 

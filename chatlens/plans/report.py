@@ -70,23 +70,24 @@ def read_word_rankings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_report(spark: SparkSession, messages: DataFrame, baseline: DataFrame,
-                 out: str) -> DataFrame:
+                 out: str, archives: DataFrame | None = None) -> DataFrame:
     """Write every result table under ``out``; return (name, row_count) rows,
-    row_count being the rows stored for the archives of ``messages``."""
+    row_count being the rows stored for the archives of this run.
+
+    ``archives`` (archive_id) lists the archives of the run, by default those with
+    messages; an archive that has lost all its messages must be listed to be emptied.
+    """
     narrow = messages.select("archive_id", "channel_id", "num", "ts_utc", "ts_local",
                              "contents", "attachments")
     m = materialize(narrow, "report_messages")
-    archives = m.select("archive_id").distinct()
+    archives = materialize(archives if archives is not None else m.select("archive_id").distinct(), "report_archives")
     counts = []
     tables = report_tables(m, baseline)
     for name, df in tables.items():
-        path = f"{out}/{name}"
-        replace_archive_rows(spark, df, path)
-        # Rows now stored for the archives of this run.
-        written = spark.read.parquet(path).join(archives, "archive_id", "left_semi")
-        counts.append((name, written.count()))
-    top = spark.read.parquet(f"{out}/top_words").join(archives, "archive_id", "left_semi")
-    write_word_rankings(top.drop("bucket"), f"{out}/word_rankings")
+        # Archives without rows in a result lose those of an earlier run too.
+        counts.append((name, replace_archive_rows(spark, df, f"{out}/{name}", archives)))
+    top = read_report_table(spark, f"{out}/top_words").join(archives, "archive_id", "left_semi")
+    write_word_rankings(top, f"{out}/word_rankings")
     return spark.createDataFrame(counts, "name string, row_count long")
 
 

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from chatlens.session import path_exists
 
+#: File age up to which a stream reads a file: a hundred years.
+ANY_AGE_DAYS = 36_500
+
 
 def batch_path(out: str, table: str, epoch: int) -> str:
     return f"{out}/{table}/epoch={epoch}"
@@ -51,7 +54,8 @@ def file_stream(spark: SparkSession, path: str, schema: str,
     A folder is streamed as it is; a single file is streamed from its folder
     with a file-name filter, so only that dataset is read.
     """
-    reader = spark.readStream.schema(schema)
+    # Files may land long after their modification time, so none is too old to read.
+    reader = spark.readStream.schema(schema).option("maxFileAge", f"{ANY_AGE_DAYS}d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     jvm = spark._jvm

@@ -38,4 +38,11 @@ def test_corpus_top_words_use_a_distributed_take_ordered(spark, data_dir):
     # Without groups the top 500 are taken by a partial top-k in every task,
     # not by sorting the whole vocabulary in one place.
     plan = _plan(account_jobs.corpus_top_words(spark, f"{data_dir}/sf0.001"))
-    assert "TakeOrderedAndProject" in plan or "Limit" in plan
+    assert "TakeOrderedAndProject" in plan
+
+
+@pytest.mark.parametrize("job", [account_jobs.account_messages_by_hour, account_jobs.account_messages_by_month,
+                                 account_jobs.corpus_messages_by_month])
+def test_account_calendars_do_not_read_text(spark, data_dir, job):
+    schemas = _landed_schemas(_plan(job(spark, f"{data_dir}/sf0.001")))
+    assert schemas and all("contents" not in s for s in schemas)

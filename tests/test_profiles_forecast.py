@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 
 from chatlens import sources
-from chatlens.operators.forecast import HISTORY_MONTHS, HORIZON, monthly_volume_forecast
+from chatlens.operators.forecast import HORIZON, monthly_volume_forecast
 from chatlens.operators.profiles import CLUSTERS, activity_profile_clusters
 from chatlens.plans.inputs import account_messages
 
@@ -47,7 +47,7 @@ def test_forecast_matches_least_squares(spark, data_dir):
         t_first = int(group["t"].min())
         months = np.arange(t_first, max(t_first, t_last) + 1)
         counts = group["t"].value_counts().reindex(months, fill_value=0)
-        recent = counts[counts.index > t_last - HISTORY_MONTHS]
+        recent = counts[counts.index < t_last] if t_first < t_last else counts
         rows = got[got.account_id == account].sort_values("horizon")
         assert list(rows["horizon"]) == list(range(1, HORIZON + 1))
         if len(recent) >= 2:

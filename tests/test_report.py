@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from chatlens import sources
@@ -32,3 +34,16 @@ def test_report_tables_and_rewrite(spark, data_dir, scratch):
     top = read_report_table(spark, f"{out}/top_words")
     assert lines.count() == top.count()
     assert lines.where(~F.col("line").rlike(r"^\s*\d+  \S")).count() == 0
+
+
+def test_report_of_an_archive_that_lost_its_words(spark, data_dir, scratch):
+    columns = "archive_id string, channel_id string, num int, ts_utc timestamp_ntz, ts_local timestamp_ntz, contents string, attachments string"
+    when = datetime(2020, 5, 17, 10)
+    words = [("a", "1", i, when, when, "word" + chr(97 + i % 30 // 15) + chr(97 + i % 15), None) for i in range(90)]
+    baseline, out = sources.letter_baseline(spark, f"{data_dir}/sf0.001"), f"{scratch}/report"
+    first = {r.name: r.row_count for r in write_report(spark, spark.createDataFrame(words, columns), baseline, out).collect()}
+    assert first["top_words"] == 30 and first["word_trends"] > 0
+    wordless = spark.createDataFrame([("a", "1", 0, when, when, None, None)], columns)
+    again = {r.name: r.row_count for r in write_report(spark, wordless, baseline, out).collect()}
+    assert again["top_words"] == again["word_trends"] == 0 and again["messages_by_hour"] == 24
+    assert read_report_table(spark, f"{out}/word_trends").count() == read_report_table(spark, f"{out}/top_words").count() == 0
