@@ -31,7 +31,7 @@ from chatlens.llm.vocabulary import library_tokenizer, tokenizer_path
 #: Longest part of a word that is encoded as one piece.
 LEAF_CHARS = 4096
 #: Words whose ids a process remembers.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 500_000
 
 
 class LongWordEncoder:
@@ -44,6 +44,7 @@ class LongWordEncoder:
         self.suffix = self.tokenizer.model.end_of_word_suffix or ""
         self.tokens = [self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())]
         self.known: dict[str, bytes] = {"": b""}
+        self.older: dict[str, bytes] = {}
 
     def _for_words(self, **model: None) -> Tokenizer:
         """The tokenizer without its steps before and after the merges."""
@@ -64,10 +65,12 @@ class LongWordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known = {"": b""}
-        known = self.known
-        new = list({word for words in split for word in words if word not in known})
+        if len(self.known) > CACHED_WORDS // 2:  # words that aren't used again go with the next half
+            self.known, self.older = {"": b""}, self.known
+        known, older = self.known, self.older
+        new = {word for words in split for word in words if word not in known}
+        known.update((word, older[word]) for word in new if word in older)
+        new = [word for word in new if word not in known]
         short = [word for word in new if len(word) <= self.leaf_chars]
         ids = [x.ids for x in self.tokenizer.encode_batch_fast(short, add_special_tokens=False)]
         flat, at = np.fromiter(chain.from_iterable(ids), "<u4").tobytes(), 0
