@@ -14,6 +14,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
+#: A key with more than one in so many rows is joined by broadcast, so at most this many keys are.
+FREQUENT_SHARE = 10_000
+
+
+def join_key_totals(rows: DataFrame, totals: DataFrame, keys: list[str], size: str = "n_rows") -> DataFrame:
+    """Join ``totals``, one row per key of ``rows``, without a hot key in any task.
+
+    ``size`` is the column of ``totals`` that tells how many of ``rows`` have the
+    key; it is left out of the result. Keys that hold more than one row in
+    ``FREQUENT_SHARE`` can't be more than that many, so they are sent to all tasks.
+    The others are joined as usual. Both tables are read twice, so they should be
+    stored.
+    """
+    share = totals.select(F.sum(size) / FREQUENT_SHARE).scalar()
+    frequent = F.broadcast(totals.where(F.col(size) > share).drop(size))
+    rare = rows.join(frequent.select(*keys), keys, "left_anti").join(totals.where(F.col(size) <= share).drop(size), keys)
+    return rows.join(frequent, keys).unionByName(rare)
+
+
 def with_count_ranks(counts: DataFrame, by: list[str], n: str = "n") -> DataFrame:
     """Add ``rank_min`` (1 + items with a greater count) and ``rank_max``
     (items with a greater or equal count) within each group."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens import sources
-from chatlens.operators import forecast, letters, profiles, recap, summary, timeline, words
+from chatlens.operators import distinctive, forecast, letters, profiles, recap, sessions, summary, timeline, words
 from chatlens.operators.upserts import AccountMessageTable
 from chatlens.plans.inputs import SEND_TIME, account_messages, every_message
 from chatlens.plans.quality_jobs import channel_dimension_upsert
@@ -126,3 +126,14 @@ def account_year_recap(spark: SparkSession, root: str) -> DataFrame:
     """Each account's recap of every local year."""
     messages = account_messages(spark, root, with_names=False, columns=[*SEND_TIME, "contents"])
     return recap.account_year_recap(messages, channel_dimension_upsert(spark, root))
+
+
+def account_chat_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each account's chat sessions over all channels, to see the time really spent chatting."""
+    return sessions.account_chat_sessions(account_messages(spark, root, with_names=False, columns=SEND_TIME))
+
+
+def account_distinctive_words(spark: SparkSession, root: str) -> DataFrame:
+    """Per account, the 25 words it overuses most against all other accounts."""
+    return distinctive.account_distinctive_words(
+        account_messages(spark, root, with_names=False, columns=[*SEND_TIME, "contents"]))

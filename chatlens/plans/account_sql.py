@@ -133,3 +133,26 @@ SELECT CAST(position AS INTEGER) AS position, word, n, rank_min AS rank FROM ran
 """
 
 CORPUS_WORD_TRENDS = _trends("")
+
+ACCOUNT_CHAT_SESSIONS = f"""{ALL_MESSAGES_CTE},
+g AS (SELECT *, coalesce(ts_utc - lag(ts_utc) OVER (PARTITION BY account_id ORDER BY ts_utc)
+                         > INTERVAL 30 MINUTE, true) AS starts FROM a),
+s AS (SELECT *, CAST(sum(starts::INT) OVER (PARTITION BY account_id ORDER BY ts_utc
+                                            RANGE UNBOUNDED PRECEDING) AS INTEGER) AS session FROM g)
+SELECT account_id, session, min(ts_utc) AS start_utc, max(ts_utc) AS end_utc,
+       (epoch_us(max(ts_utc)) - epoch_us(min(ts_utc))) / 1e6 AS duration_seconds,
+       count(*) AS n_messages, CAST(count(DISTINCT channel_id) AS INTEGER) AS n_channels
+FROM s GROUP BY account_id, session
+"""
+
+ACCOUNT_DISTINCTIVE_WORDS = f"""{_words('account_id')},
+t AS (SELECT account_id, word, CAST(n AS DOUBLE) AS a, CAST(sum(n) OVER (PARTITION BY word) - n AS DOUBLE) AS b,
+             CAST(sum(n) OVER (PARTITION BY account_id) AS DOUBLE) AS c,
+             CAST(sum(n) OVER () - sum(n) OVER (PARTITION BY account_id) AS DOUBLE) AS d FROM wc),
+scored AS (SELECT *, round(2 * (a * ln(a / (c * (a + b) / (c + d)))
+                     + CASE WHEN b > 0 THEN b * ln(b / (d * (a + b) / (c + d))) ELSE 0 END), 6) AS score
+           FROM t WHERE a * d > b * c)
+SELECT account_id, CAST(row_number() OVER (PARTITION BY account_id ORDER BY score DESC, word) AS INTEGER) AS position,
+       word, CAST(a AS BIGINT) AS n, CAST(b AS BIGINT) AS n_others, score
+FROM scored QUALIFY position <= 25
+"""
