@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from chatlens.session import materialize
+
 
 #: A key with more than one in so many rows is joined by broadcast, so at most this many keys are.
 FREQUENT_SHARE = 10_000
@@ -35,14 +37,17 @@ def join_key_totals(rows: DataFrame, totals: DataFrame, keys: list[str], size: s
 
 def with_count_ranks(counts: DataFrame, by: list[str], n: str = "n") -> DataFrame:
     """Add ``rank_min`` (1 + items with a greater count) and ``rank_max``
-    (items with a greater or equal count) within each group."""
+    (items with a greater or equal count) within each group.
+
+    Most words are used once, so the join on the count sees to frequent keys.
+    ``counts`` should be stored, as it is read several times.
+    """
     freq = counts.groupBy(*by, n).agg(F.count(F.lit(1)).alias("_tied"))
     running = Window.partitionBy(*by).orderBy(F.desc(n)).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     freq = (freq.withColumn("rank_max", F.sum("_tied").over(running).cast("long"))
-            .withColumn("rank_min", (F.col("rank_max") - F.col("_tied") + 1).cast("long"))
-            .drop("_tied"))
-    return counts.join(freq, [*by, n])
+            .withColumn("rank_min", (F.col("rank_max") - F.col("_tied") + 1).cast("long")))
+    return join_key_totals(counts, materialize(freq, "count_ranks"), [*by, n], "_tied")
 
 
 def top_k(counts: DataFrame, by: list[str], order: list[Column], k: int,

@@ -48,12 +48,17 @@ def ranking_lines(top: DataFrame) -> DataFrame:
     return top.select("archive_id", "position", line.alias("line"))
 
 
-def write_word_rankings(top: DataFrame, path: str) -> None:
+def write_word_rankings(top: DataFrame, path: str, archives: DataFrame | None = None) -> None:
     """One text file per archive (folder ``archive_id=<id>``), lines in rank order.
 
     A partition holds whole archives of at most 500 lines each, sorted locally.
+    An archive of ``archives`` without words gets one blank line in place of its
+    earlier ranking.
     """
-    (ranking_lines(top).repartition("archive_id")
+    lines = ranking_lines(top)
+    if archives is not None:
+        lines = archives.join(lines, "archive_id", "left").fillna("", ["line"])
+    (lines.repartition("archive_id")
      .sortWithinPartitions("archive_id", "position")
      .select("archive_id", "line")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -66,7 +71,8 @@ def read_report_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_word_rankings(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path).select("archive_id", F.col("value").alias("line"))
+    """The lines of all archives' rankings, without the blank ones."""
+    return spark.read.text(path).where("value != ''").select("archive_id", F.col("value").alias("line"))
 
 
 def write_report(spark: SparkSession, messages: DataFrame, baseline: DataFrame,
@@ -87,7 +93,7 @@ def write_report(spark: SparkSession, messages: DataFrame, baseline: DataFrame,
         # Archives without rows in a result lose those of an earlier run too.
         counts.append((name, replace_archive_rows(spark, df, f"{out}/{name}", archives)))
     top = read_report_table(spark, f"{out}/top_words").join(archives, "archive_id", "left_semi")
-    write_word_rankings(top, f"{out}/word_rankings")
+    write_word_rankings(top, f"{out}/word_rankings", archives)
     return spark.createDataFrame(counts, "name string, row_count long")
 
 

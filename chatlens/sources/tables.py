@@ -2,6 +2,7 @@
 
 * ``exports``         one row per archive: account, request time, chosen zone, form.
 * ``export_members``  raw ZIP members of ``members`` archives (path and full text).
+* ``corrected_members`` the members of archives that were exported again.
 * ``chat_messages``   flattened message rows of ``rows`` archives, as landed.
 * ``channel_names``   the channel index of each ``rows`` archive.
 * ``letter_baseline`` the control share of each letter a to z.
@@ -27,6 +28,7 @@ LETTER_BASELINE_SCHEMA = "letter string, share double"
 SCHEMAS = {
     "exports": EXPORTS_SCHEMA,
     "export_members": EXPORT_MEMBERS_SCHEMA,
+    "corrected_members": EXPORT_MEMBERS_SCHEMA,
     "chat_messages": CHAT_MESSAGES_SCHEMA,
     "channel_names": CHANNEL_NAMES_SCHEMA,
     "letter_baseline": LETTER_BASELINE_SCHEMA,
@@ -53,6 +55,11 @@ def export_members(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "export_members")
 
 
+def corrected_members(spark: SparkSession, root: str) -> DataFrame:
+    """Members of archives that were exported again, to replace the earlier ones."""
+    return read_table(spark, root, "corrected_members")
+
+
 def chat_messages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "chat_messages")
 

@@ -47,3 +47,4 @@ def test_report_of_an_archive_that_lost_its_words(spark, data_dir, scratch):
     again = {r.name: r.row_count for r in write_report(spark, wordless, baseline, out).collect()}
     assert again["top_words"] == again["word_trends"] == 0 and again["messages_by_hour"] == 24
     assert read_report_table(spark, f"{out}/word_trends").count() == read_report_table(spark, f"{out}/top_words").count() == 0
+    assert read_word_rankings(spark, f"{out}/word_rankings").count() == 0
