@@ -6,7 +6,7 @@ it may lengthen text (capital I with dot becomes two code points).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A hyphen belongs to a word only with an ASCII letter directly on both sides;
@@ -49,3 +49,18 @@ def tokenize(contents: Column) -> Column:
 def word_count(contents: Column) -> Column:
     """Number of words of a message; null text counts 0."""
     return F.coalesce(F.size(tokenize(contents)), F.lit(0)).cast("long")
+
+
+#: Numbers taken from a message's text, by the name of the column that holds them.
+MEASURES = {"text_length": message_length, "text_chars": lowered_length, "text_words": word_count}
+
+
+def with_measures(messages: DataFrame, names: list[str]) -> DataFrame:
+    """The messages with the named measures in place of their text, so that later
+    shuffles move a few numbers only."""
+    return messages.withColumns({name: MEASURES[name](messages["contents"]) for name in names}).drop("contents")
+
+
+def measure(messages: DataFrame, name: str) -> Column:
+    """A measure of each message: its column if there is one, else taken from the text."""
+    return F.col(name) if name in messages.columns else MEASURES[name](F.col("contents"))

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from chatlens.functions.text import MEASURES
+
 MERGED_COLUMNS = ["account_id", "message_id", "archive_id", "first_archive_id", "n_archives",
                   "channel_id", "ts_utc", "ts_local", "contents", "attachments", "channel_name"]
 
@@ -42,7 +44,7 @@ def merge_account_messages(messages: DataFrame, exports: DataFrame) -> DataFrame
     tagged = messages.join(seq, "archive_id")
     # Columns that the messages don't carry are left out of the result.
     carried = [c for c in ("archive_id", "channel_id", "ts_utc", "ts_local", "contents", "attachments",
-                           "channel_name") if c in messages.columns]
+                           "channel_name", *MEASURES) if c in messages.columns]
     payload = F.struct(*carried)
     preference = F.struct((-F.col("archive_seq")).alias("s"), "channel_id", "num")
     merged = tagged.groupBy("account_id", "message_id").agg(

@@ -13,6 +13,8 @@ from chatlens.plans.quality_jobs import channel_dimension_upsert
 from chatlens.session import job_folder
 
 BY = ["account_id"]
+#: What the totals of distinct messages are taken from.
+TOTALS = {"columns": ["message_id", "ts_utc", "attachments"], "measures": ["text_chars", "text_words"]}
 
 
 def merge_account_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -28,7 +30,7 @@ def merge_account_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def account_message_summary(spark: SparkSession, root: str) -> DataFrame:
     """Distinct messages, attachments, characters and words per account."""
-    totals = summary.corpus_totals(account_messages(spark, root, with_names=False), BY)
+    totals = summary.corpus_totals(account_messages(spark, root, with_names=False, **TOTALS), BY)
     accounts = sources.exports(spark, root).groupBy("account_id").agg(
         F.count(F.lit(1)).cast("int").alias("n_archives"))
     joined = accounts.join(totals, BY, "left")
@@ -64,7 +66,7 @@ def account_word_trends(spark: SparkSession, root: str) -> DataFrame:
 
 def corpus_summary(spark: SparkSession, root: str) -> DataFrame:
     """One row of totals and equivalents over every distinct message."""
-    t = summary.corpus_totals(account_messages(spark, root, with_names=False), [])
+    t = summary.corpus_totals(account_messages(spark, root, with_names=False, **TOTALS), [])
     n, c, w = F.col("n_messages"), F.col("n_chars"), F.col("n_words")
     wide = t.select("*", *summary.sending_equivalents(n), *summary.book_equivalent(c),
                     *summary.retyping_time(w))
@@ -88,7 +90,8 @@ def corpus_letter_frequency(spark: SparkSession, root: str) -> DataFrame:
 
 def corpus_messages_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Corpus message count and mean length per local hour of day."""
-    return timeline.messages_and_length_by_hour(account_messages(spark, root, with_names=False), [])
+    messages = account_messages(spark, root, with_names=False, columns=SEND_TIME, measures=["text_length"])
+    return timeline.messages_and_length_by_hour(messages, [])
 
 
 def corpus_messages_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -124,7 +127,7 @@ def monthly_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def account_year_recap(spark: SparkSession, root: str) -> DataFrame:
     """Each account's recap of every local year."""
-    messages = account_messages(spark, root, with_names=False, columns=[*SEND_TIME, "contents"])
+    messages = account_messages(spark, root, with_names=False, columns=SEND_TIME, measures=["text_words"])
     return recap.account_year_recap(messages, channel_dimension_upsert(spark, root))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens import sources
+from chatlens.functions.text import with_measures
 from chatlens.operators.accounts import merge_account_messages
 from chatlens.operators.cleaning import clean_landed_messages
 from chatlens.operators.ingest import all_clean_messages, ingest_members
@@ -43,12 +44,18 @@ SEND_TIME = ["message_id", "ts_utc", "ts_local"]
 
 
 def account_messages(spark: SparkSession, root: str, with_names: bool = True,
-                     columns: list[str] | None = None) -> DataFrame:
+                     columns: list[str] | None = None, measures: list[str] | None = None) -> DataFrame:
     """Each account's distinct messages over all its exports (merged).
 
     ``columns`` names the cleaned columns the caller reads (default: all).
+    ``measures`` names numbers to take from the text before the merge, which then
+    doesn't carry the text itself.
     """
+    if measures:
+        columns = [*(columns or []), "contents"]
     messages = every_message(spark, root, with_names, columns)
+    if measures:
+        messages = with_measures(messages, measures)
     if not with_names and columns is None:
         messages = messages.withColumn("channel_name", F.lit(None).cast("string"))
     return merge_account_messages(messages, sources.exports(spark, root))
