@@ -61,6 +61,6 @@ def with_measures(messages: DataFrame, names: list[str]) -> DataFrame:
     return messages.withColumns({name: MEASURES[name](messages["contents"]) for name in names}).drop("contents")
 
 
-def measure(messages: DataFrame, name: str) -> Column:
+def text_measure(messages: DataFrame, name: str) -> Column:
     """A measure of each message: its column if there is one, else taken from the text."""
     return F.col(name) if name in messages.columns else MEASURES[name](F.col("contents"))

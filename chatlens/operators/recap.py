@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatlens.functions.text import measure
+from chatlens.functions.text import text_measure
 from chatlens.session import materialize
 
 YEAR = ["account_id", "year"]
@@ -21,7 +21,7 @@ def account_year_recap(messages: DataFrame, channel_names: DataFrame) -> DataFra
     """
     day = F.to_date("ts_local")
     daily = materialize(messages.groupBy("account_id", F.year("ts_local").alias("year"), day.alias("day"), "channel_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(measure(messages, "text_words")).alias("words")), "daily-totals")
+        F.count(F.lit(1)).alias("n"), F.sum(text_measure(messages, "text_words")).alias("words")), "daily-totals")
     days = daily.groupBy(*YEAR, "day").agg(F.sum("n").alias("n"), F.sum("words").alias("words"))
     # Consecutive dates have the same distance to their place in the year's active dates.
     place = F.row_number().over(Window.partitionBy(*YEAR).orderBy("day"))

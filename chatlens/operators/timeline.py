@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from chatlens.functions import hour_label, month_label
-from chatlens.functions.text import measure
+from chatlens.functions.text import text_measure
 
 
 def with_calendar(messages: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def month_spine(years: DataFrame, by: list[str]) -> DataFrame:
 def messages_and_length_by_hour(messages: DataFrame, by: list[str]) -> DataFrame:
     """Messages and mean length of non-null text per hour of day, in one pass."""
     filled = _hourly(messages, by, [], [F.count(F.lit(1)).alias("n"),
-                                        F.avg(measure(messages, "text_length")).alias("mean_length")])
+                                        F.avg(text_measure(messages, "text_length")).alias("mean_length")])
     return filled.select(*by, "hour", hour_label(F.col("hour")).alias("hour_label"),
                          F.coalesce("n", F.lit(0)).cast("long").alias("n"),
                          F.coalesce("mean_length", F.lit(0.0)).alias("mean_length"))
@@ -89,7 +89,7 @@ def messages_by_month(messages: DataFrame, by: list[str]) -> DataFrame:
 def length_by_month(messages: DataFrame, by: list[str]) -> DataFrame:
     """Mean code-point length of non-null text per local month; empty months are 0."""
     filled = _monthly(messages, by,
-                      [F.avg(measure(messages, "text_length")).alias("mean_length")])
+                      [F.avg(text_measure(messages, "text_length")).alias("mean_length")])
     return (filled.select(*by, "year", "month",
                           month_label(F.col("year"), F.col("month")).alias("month_label"),
                           F.coalesce("mean_length", F.lit(0.0)).alias("mean_length")))
@@ -105,7 +105,7 @@ def messages_by_hour(messages: DataFrame, by: list[str]) -> DataFrame:
 def length_by_hour(messages: DataFrame, by: list[str]) -> DataFrame:
     """Mean length of non-null text per local hour of day: 24 rows per group."""
     filled = _hourly(messages, by, [],
-                     [F.avg(measure(messages, "text_length")).alias("mean_length")])
+                     [F.avg(text_measure(messages, "text_length")).alias("mean_length")])
     return (filled.select(*by, "hour", hour_label(F.col("hour")).alias("hour_label"),
                           F.coalesce("mean_length", F.lit(0.0)).alias("mean_length")))
 
@@ -125,7 +125,7 @@ def messages_by_year_hour(messages: DataFrame, by: list[str]) -> DataFrame:
 def length_by_year_hour(messages: DataFrame, by: list[str]) -> DataFrame:
     """Mean length of non-null text per active local year and hour of day."""
     filled = _hourly(messages, by, ["year"],
-                     [F.avg(measure(messages, "text_length")).alias("mean_length")])
+                     [F.avg(text_measure(messages, "text_length")).alias("mean_length")])
     return (filled.select(*by, "year", "hour", hour_label(F.col("hour")).alias("hour_label"),
                           F.coalesce("mean_length", F.lit(0.0)).alias("mean_length")))
 
@@ -151,7 +151,7 @@ def _crosstab(messages: DataFrame, by: list[str], field: str, buckets: range,
         if measure == "count":
             cols.append(F.count_if(hit).cast("long").alias(name))
         else:
-            length = measure(messages, "text_length")
+            length = text_measure(messages, "text_length")
             cols.append(F.coalesce(F.avg(F.when(hit, length)), F.lit(0.0)).alias(name))
     return cal.groupBy(*by, "year").agg(*cols)
 
