@@ -30,8 +30,8 @@ from chatlens.session import materialize
 
 #: Hash buckets of letter sequences.
 BUCKETS = 2**15
-#: Share of the declared texts that a language needs to be told apart; at most 1 / share languages.
-LEAST_SHARE = 0.002
+#: Letters that the texts declaring a language need in all for a profile of it.
+LEAST_LETTERS = 1000
 #: Sequences of a text that count as independent evidence; longer texts count as this many.
 INDEPENDENT = 60
 #: Weight of the wider group in the share of a host or a domain, in texts.
@@ -70,14 +70,18 @@ def letter_sequences(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def declared_languages(texts: DataFrame) -> list[str]:
-    """The declared languages with at least ``LEAST_SHARE`` of the declared texts."""
-    counts = texts.where("declared is not null").groupBy("declared").count()
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    return sorted(x.declared for x in counts.where(F.col("count") >= LEAST_SHARE * total).collect())
+    """The declared languages whose texts have at least ``LEAST_LETTERS`` letters, however rare they are."""
+    letters = F.sum(F.length(F.regexp_replace("text", "\\P{L}+", "")))
+    counts = texts.where("declared is not null").groupBy("declared").agg(letters.alias("letters"))
+    return sorted(x.declared for x in counts.where(F.col("letters") >= LEAST_LETTERS).collect())
 
 
 def letter_profiles(texts: DataFrame, languages: list[str]) -> np.ndarray:
-    """Log-likelihood of every bucket in each language, counted over all texts that declare it."""
+    """Log-likelihood of every bucket in each language, counted over all texts that declare it.
+
+    Unseen sequences get half of a profile at most, so that random letters don't
+    fit the profile of a rare language.
+    """
     place = {language: i for i, language in enumerate(languages)}
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,15 +94,21 @@ def letter_profiles(texts: DataFrame, languages: list[str]) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["cell", "n"])
 
     cells = texts.select("text", "declared").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.full(len(languages) * BUCKETS, 0.5)
-    counts[cells["cell"].to_numpy(np.int64)] += cells["n"].to_numpy(np.float64)
+    counts = np.zeros(len(languages) * BUCKETS)
+    counts[cells["cell"].to_numpy(np.int64)] = cells["n"].to_numpy(np.float64)
     counts = counts.reshape(len(languages), BUCKETS)
+    counts += np.clip(counts.sum(axis=1, keepdims=True), 1, BUCKETS / 2) / BUCKETS
     return np.log(counts / counts.sum(axis=1, keepdims=True))
 
 
-def text_likelihoods(texts: DataFrame, profiles: np.ndarray) -> DataFrame:
-    """Each text's log-likelihood in every language; null if random letters fit far better."""
+def text_likelihoods(texts: DataFrame, languages: list[str], profiles: np.ndarray) -> DataFrame:
+    """Each text's log-likelihood in every language; null if random letters fit far better.
+
+    A text with letters whose declared language has no profile can't be compared with
+    it. It has no likelihoods, and that language as ``unprofiled``.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(profiles)
+    profiled = set(languages)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
@@ -107,11 +117,13 @@ def text_likelihoods(texts: DataFrame, profiles: np.ndarray) -> DataFrame:
             length = np.bincount(row, minlength=batch.num_rows)
             mean = np.stack([np.bincount(row, own[bucket], batch.num_rows) for own in table], axis=1) / np.maximum(length, 1)[:, None]
             known = (length > 0) & ((mean.max(axis=1) + math.log(BUCKETS)) * length > -LEAST_ODDS)
+            unprofiled = [x if n and x not in profiled else None for x, n in zip(batch.column("declared").to_pylist(), length)]
+            known &= np.array([x is None for x in unprofiled], bool)
             fits = pa.array([x if k else None for x, k in zip((mean * np.minimum(length, INDEPENDENT)[:, None]).tolist(), known)], pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("id", "declared", "suffix", "host")), fits],
-                                             ["id", "declared", "suffix", "host", "fits"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("id", "declared", "suffix", "host")), fits, pa.array(unprofiled, pa.string())],
+                                             ["id", "declared", "suffix", "host", "fits", "unprofiled"])
 
-    return texts.mapInArrow(run, f"{_EVIDENCE}, fits array<double>")
+    return texts.mapInArrow(run, f"{_EVIDENCE}, fits array<double>, unprofiled string")
 
 
 def identify(texts: DataFrame) -> DataFrame:
@@ -120,15 +132,17 @@ def identify(texts: DataFrame) -> DataFrame:
     Reads ``id``, ``text``, ``declared`` (a language code), ``suffix`` and ``host``; all but the
     id may be null, which is no evidence. Texts without letters, or whose letters are
     far likelier by chance than in any language, are undetermined with confidence 0, as are all
-    texts of a corpus that declares no language. Repeated rows count as often as
-    they occur.
+    texts of a corpus that declares no language. A declared language with too few letters in
+    the whole corpus for a profile can't be checked: its texts keep it, with confidence 0.
+    Repeated rows count as often as they occur.
     """
-    code = F.nullif(F.lower(F.regexp_extract("declared", "^\\s*([A-Za-z]+)", 1)), F.lit(""))
+    code = F.nullif(F.nullif(F.lower(F.regexp_extract("declared", "^\\s*([A-Za-z]+)", 1)), F.lit("")), F.lit(UNDETERMINED))
     texts = texts.select(F.col("id").cast("long").alias("id"), code.alias("declared"), "suffix", "host", "text")
     languages = declared_languages(texts)
     if not languages:
-        return texts.select("id", F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("confidence"), F.lit(None).cast("string").alias("text_language"))
-    fitted = materialize(text_likelihoods(texts, letter_profiles(texts, languages)), "text-likelihoods")
+        declared = F.when(F.col("text").rlike("\\p{L}"), F.col("declared"))
+        return texts.select("id", F.coalesce(declared, F.lit(UNDETERMINED)).alias("language"), F.lit(0.0).alias("confidence"), F.lit(None).cast("string").alias("text_language"))
+    fitted = materialize(text_likelihoods(texts, languages, letter_profiles(texts, languages)), "text-likelihoods")
     n = len(languages)
     fitted = fitted.withColumn("own", F.expr("array_position(fits, array_max(fits)) - 1")).withColumn(
         "domain", F.substring_index("host", ".", -2))
@@ -164,7 +178,7 @@ def identify(texts: DataFrame) -> DataFrame:
     names = F.array(*[F.lit(x) for x in languages])
     return fused.withColumn("evidence", evidence).select(
         "id",
-        F.coalesce(F.get(names, F.array_position("evidence", best).cast("int") - 1), F.lit(UNDETERMINED)).alias("language"),
+        F.coalesce(F.get(names, F.array_position("evidence", best).cast("int") - 1), "unprofiled", F.lit(UNDETERMINED)).alias("language"),
         F.coalesce(1 / F.aggregate("evidence", F.lit(0.0), lambda s, x: s + F.exp(x - best)), F.lit(0.0)).alias("confidence"),
         F.get(names, F.col("own").cast("int")).alias("text_language"))
 

@@ -172,6 +172,18 @@ def test_languages_weigh_text_and_declaration(spark):
     assert languages.identify(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_rare_languages_are_told_apart(spark):
+    english, greek = "the thing that was there with them and then", "η γάτα και ο σκύλος δεν είναι εδώ μαζί μας σήμερα το πρωί"
+    dutch, russian = "de hond en de kat zijn vandaag niet hier bij ons in het huis", "кошка и собака сегодня не с нами"
+    rows = [(i, english, "en") for i in range(20_000)] + [(30_000 + i, greek, "el") for i in range(30)] + [(40_000 + i, dutch, "nl") for i in range(30)]
+    rows += [(50_000, russian, "ru"), (50_001, greek, None), (50_002, "12 34", "ru"), (50_003, "zqxj vvkq xqzj qqxv", None), (50_004, dutch, "en")]
+    texts = spark.createDataFrame(rows, "id long, text string, declared string").selectExpr("*", "string(null) suffix", "string(null) host")
+    found = {r.id: r.language for r in languages.identify(texts).where("id >= 19999").collect()}
+    assert found == ({19_999: "en"} | dict.fromkeys(range(30_000, 30_030), "el") | dict.fromkeys(range(40_000, 40_030), "nl")
+                     | {50_000: "ru", 50_001: "el", 50_002: "und", 50_003: "und", 50_004: "nl"})
+    assert {r.id: r.language for r in languages.identify(texts.where("id in (50000, 50001, 50002)")).collect()} == {50_000: "ru", 50_001: "und", 50_002: "und"}
+
+
 PAGE = """<html><head><title>Site</title><script>var a = "</p>";</script></head><body class="with-sidebar"><header><h1>Site</h1></header>
 <nav><a href=/>Home</a></nav><div class="ad">Buy <article><h1>Title &amp; more</h1><p>First   paragraph of the
 article, long enough to be text.<p>Short.</p><aside>Aside</aside><section id="comments"><article><p>A reader's long comment on the article.</p></article></section></article>
