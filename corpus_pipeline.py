@@ -23,9 +23,15 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the corpus knows; those that fit none go."""
-    found = languages.identify(languages.document_evidence(docs)).where(F.col("language") == languages.UNDETERMINED)
-    return _without(docs, found.withColumnRenamed("id", "doc_id"))
+    """Documents in a language that the corpus knows; those that fit none go.
+
+    If no document fits a language, as when none declares one, there is nothing to
+    judge them by, and all stay.
+    """
+    found = materialize(languages.identify(languages.document_evidence(docs)), "languages")
+    if found.where("text_language is not null").isEmpty():
+        return docs
+    return _without(docs, found.where(F.col("language") == languages.UNDETERMINED).withColumnRenamed("id", "doc_id"))
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,3 +23,9 @@ def test_stages_take_effect_and_keep_clean_documents(spark, scratch):
     kept = sorted(x.doc_id for x in left.collect())
     assert kept == [i for i in range(400) if i % 5] + [1004]
     assert {x.doc_id for x in corpus_pipeline.run(spark, scratch).collect()} == set(kept)
+
+
+def test_documents_stay_when_none_declares_a_language(spark, scratch):
+    docs = spark.createDataFrame([(i, "the cat and the dog are not here with us", None, "src0") for i in range(50)] + [(50, None, None, None)],
+                                 "doc_id long, text string, lang string, source string")
+    assert corpus_pipeline.known_language(spark, docs, scratch).count() == 51
