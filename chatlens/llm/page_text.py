@@ -2,10 +2,10 @@
 
 Parser events of the standard library stream past once and give the page as
 lines, one per block element. Each line's ratio of text to tags is smoothed with a
-Gaussian, so a short line among long ones counts as part of them; lines above a
-threshold form the content regions. A region extends to the element that holds
-it, so that no heading or short paragraph of an article is lost. Elements that
-are boilerplate by their name (menus, forms, scripts) or by their class (adverts,
+Gaussian, so a short line among long ones counts as part of them. The content is the
+smallest element that holds all lines above a threshold, so that no heading, table
+or short paragraph between them is lost. On pages that mark their articles, these
+are the content as a whole. Elements that are boilerplate by their name (menus, forms, scripts) or by their class (adverts,
 comments) are never part of it.
 """
 
@@ -24,6 +24,8 @@ from chatlens.llm.arrow import text_slices
 
 #: Elements that hold other blocks.
 CONTAINERS = {"article", "main", "section", "div", "body", "table", "td", "th", "ul", "ol", "dl", "blockquote", "figure", "details", "center"}
+#: Containers that are part of a text and never hold a whole one.
+PARTS = {"section", "table", "td", "th", "ul", "ol", "dl", "blockquote", "figure", "details"}
 #: Elements that start a new line but hold no other blocks.
 LINES = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "pre", "hr", "figcaption", "caption", "summary", "address", "html", "head"}
 #: Elements that are never content.
@@ -47,15 +49,15 @@ class Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[int, bool, str, int, int]] = []
-        self.open: list[tuple[str, int, bool, bool]] = []  # tag, number, boilerplate, article
+        self.open: list[tuple[str, int, bool, bool]] = []  # tag, region, boilerplate, article
+        self.around = [0]  # the region around each region; 0 is the page
         self.text: list[str] = []
-        self.tags = self.linked = self.links = self.number = self.skipping = self.articles = 0
+        self.tags = self.linked = self.links = self.skipping = self.articles = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            region = next((x[1] for x in self.open if x[3]), self.open[-1][1] if self.open else 0)
-            self.lines.append((region, any(x[3] for x in self.open), text, self.tags, self.linked))
+            self.lines.append((self.open[-1][1] if self.open else 0, any(x[3] for x in self.open), text, self.tags, self.linked))
             self.tags = self.linked = 0
         self.text.clear()
 
@@ -89,8 +91,11 @@ class Lines(HTMLParser):
         if tag in CONTAINERS or tag in LINES or tag == "header" or boilerplate:
             self.end_line()
         if tag in CONTAINERS and tag not in ("table", "ul", "ol", "dl") or boilerplate or tag == "header":
-            self.number += 1
-            self.open.append((tag, self.number, boilerplate, article and not boilerplate and not self.skipping))
+            region = self.open[-1][1] if self.open else 0
+            if tag not in PARTS:
+                self.around.append(region)
+                region = len(self.around) - 1
+            self.open.append((tag, region, boilerplate, article and not boilerplate and not self.skipping))
             self.skipping += boilerplate
             self.articles += article and not self.skipping
         self.tags += 1
@@ -121,6 +126,18 @@ def smoothed(ratios: np.ndarray) -> np.ndarray:
     return np.convolve(np.pad(ratios, len(reach) // 2, mode="edge"), weight / weight.sum(), mode="valid")
 
 
+def smallest_around(regions: set[int], around: list[int]) -> int:
+    """The smallest region that holds all the given ones; a region has a higher number than those around it."""
+    common = max(regions)
+    for other in regions:
+        while common != other:
+            if common > other:
+                common = around[common]
+            else:
+                other = around[other]
+    return common
+
+
 def main_text(html: str | None) -> str:
     """The content lines of a page, joined by line feeds (null or no content: empty)."""
     parser = Lines()
@@ -129,12 +146,15 @@ def main_text(html: str | None) -> str:
     parser.end_line()
     lines = parser.lines
     if any(x[1] for x in lines):
-        lines = [x for x in lines if x[1]]
+        return "\n".join(x[2] for x in lines if x[1])
     if not lines:
         return ""
     ratio = smoothed(np.array([max(0, len(text) - 2 * linked) / (1 + tags) for _, _, text, tags, linked in lines]))
-    chosen = {x[0] for x, high in zip(lines, ratio >= min(ratio.std(), ratio.max())) if high}
-    return "\n".join(x[2] for x in lines if x[0] in chosen)
+    content = smallest_around({x[0] for x, high in zip(lines, ratio >= min(ratio.std(), ratio.max())) if high}, parser.around)
+    inside = [False] * len(parser.around)
+    for region, outer in enumerate(parser.around):
+        inside[region] = region == content or inside[outer]
+    return "\n".join(x[2] for x in lines if inside[x[0]])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -195,3 +195,15 @@ def test_page_text(spark):
     found = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert found[1] == "Title & more\nFirst paragraph of the article, long enough to be text.\nShort."
     assert (found[2], found[3], found[4]) == ("", "", "just text é") and len(found[5]) == 499_999
+
+
+def test_page_text_keeps_all_parts_of_an_article():
+    long = "A paragraph that is long enough to be the text of an article, with more words than tags. " * 3
+    table = "".join(f"<tr><th>Row {i}</th><td>{i}</td></tr>" for i in range(12))
+    parts = f"<section><p>{long}</p></section><section><h2>Data</h2><table>{table}</table></section><div><blockquote>Short.</blockquote></div>"
+    cells = [x for i in range(12) for x in (f"Row {i}", str(i))]
+    page = f"<body><div class=menu>Menu</div><div><a href=/>Home</a></div>{'<hr>' * 9}<div><h1>Title</h1>{parts}<p>{long}</p></div></body>"
+    assert page_text.main_text(page).split("\n")[-29:] == ["Title", long.strip(), "Data", *cells, "Short.", long.strip()]
+    assert "Menu" not in page_text.main_text(page)
+    articles = f"<article><p>{long}</p><p>{long}</p></article>" + "<article><p><b><i>Brief</i></b></p></article>" * 5
+    assert page_text.main_text(articles).split("\n") == [long.strip()] * 2 + ["Brief"] * 5
