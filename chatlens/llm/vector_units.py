@@ -25,12 +25,14 @@ def usable_vectors(table: DataFrame, vector: str = "embedding") -> DataFrame:
     """``(vec_id, vector)`` without vectors that are null or hold null or non-finite components.
 
     Shorter vectors are filled up with zeros to the longest, which changes no
-    inner product.
+    inner product. Each ``vec_id`` has one row: if it is repeated, the smallest of its
+    usable vectors counts, compared component by component.
     """
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = table.where(F.col(vector).isNotNull() & finite).select(
         F.col("vec_id").cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"))
     longest = rows.agg(F.max(F.size("vector"))).first()[0] or 0
+    rows = rows.groupBy("vec_id").agg(F.min("vector").alias("vector"))
     return rows.withColumn("vector", F.concat("vector", F.array_repeat(F.lit(0.0), F.lit(longest) - F.size("vector"))))
 
 

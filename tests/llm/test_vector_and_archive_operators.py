@@ -49,6 +49,14 @@ def test_few_or_no_candidates(spark):
         assert search(table.limit(0), F.col("vec_id") == 0, 5).count() == 0
 
 
+def test_repeated_vectors_count_once(spark, vectors):
+    once = spark.createDataFrame([(i, v, 1.0, "x") for i, v in vectors], SCHEMA)
+    larger = spark.createDataFrame([(i, [v[0] + 1, *v[1:]], 1.0, "x") for i, v in vectors[:50]], SCHEMA)
+    for search in (top_scores.top_scores, nearest_vectors.nearest):
+        found = [sorted(map(tuple, search(table, F.col("vec_id") % 100 == 0, 5).collect())) for table in (once, once.union(once).union(larger))]
+        assert found[0] == found[1] and len(found[0]) == 35
+
+
 def test_archive_round_trip(spark, monkeypatch):
     monkeypatch.setattr(web_archive, "BLOCK_CAPTURES", 7)
     copied = "<p>copy é</p>" * 20
