@@ -13,6 +13,9 @@ job ``(spark, root)`` that applies it to the tables of a folder:
 * ``packing``          -- best-fit packing of tokenized documents into sequences.
 * ``codec``            -- BPE encoding and decoding of long texts by joining halves.
 * ``web_archive``      -- WARC writing and reading through a two-level capture index.
+* ``alignment``        -- which tokens of two vocabularies stand for the same text.
+* ``exact_duplicates`` -- equal texts, found with a digest index kept from batch to batch.
+* ``source_divergence`` -- how differently the sources of each language write.
 
 Shared helpers: ``arrow`` (batch handling), ``components`` (connected components)
 and ``vocabulary`` (tokenizer files).
