@@ -20,8 +20,8 @@ from pyspark.sql.window import Window
 
 from chatlens.session import materialize
 
-#: Terms are runs of ASCII letters and of characters beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: Terms are runs of ASCII letters and of characters beyond ASCII; this is what lies between them.
+BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Documents of a language that must hold a term.
 LEAST_DOCUMENTS = 10
@@ -42,9 +42,9 @@ def term_vectors(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> tup
     """
     spark = docs.sparkSession
     text = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")]
-    words = F.regexp_extract_all(F.translate("text", UPPER, LOWER), F.lit(TERM), F.lit(0))
-    # No term holds a space, so the first one ends it. An empty term in every document keeps the vocabulary from being empty.
-    marked = F.transform(F.array_append(words, F.lit("")), lambda word: F.concat(word, F.lit(" "), F.col("lang")))
+    # The space at the end leaves an empty word in every document, which keeps the vocabulary from being empty.
+    words = F.split(F.concat(F.translate("text", UPPER, LOWER), F.lit(" ")), BETWEEN_TERMS)
+    marked = F.transform(words, lambda word: F.concat(word, F.lit(" "), F.col("lang")))  # no term holds a space
     texts = docs.select(*text)
     if texts.groupBy("lang").count().where(F.col("count") >= least_documents).isEmpty():
         return (spark.createDataFrame([], "lang string, source string, terms array<struct<term_id: int, n: double>>"),
@@ -119,7 +119,8 @@ def source_divergence(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, t
     documents give no rows.
     """
     vectors, vocabulary = term_vectors(docs, least_documents)
-    sums = vectors.select("lang", "source", F.explode("terms").alias("x")).groupBy("lang", "source", "x.term_id").agg(
+    # A plain explode would have the optimizer make the vectors once more to drop empty ones first.
+    sums = vectors.select("lang", "source", F.explode_outer("terms").alias("x")).groupBy("lang", "source", "x.term_id").agg(
         F.sum(F.col("x.n").cast("long")).alias("n"))
     counts = materialize(sums.join(vocabulary.select("term_id", "term"), "term_id"), "source-terms")
     sizes = vocabulary.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
