@@ -34,7 +34,7 @@ from chatlens.llm.vocabulary import byte_level_encoding, tokenizer_path
 from chatlens.session import materialize
 
 #: Text whose pairs are counted together before they are merged with those of other runs.
-RUN_BYTES = 16_000_000
+RUN_BYTES = 6_000_000
 #: Links that are written out one by one at a time; a group with more is counted by its distinct ids.
 LINKS_AT_ONCE = 2_000_000
 #: A text, after a space, up to a space that follows no white space.

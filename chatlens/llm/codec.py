@@ -30,8 +30,13 @@ from chatlens.llm.vocabulary import library_tokenizer, tokenizer_path
 
 #: Longest part of a word that is encoded as one piece.
 LEAF_CHARS = 4096
-#: Words whose ids a process remembers.
-CACHED_WORDS = 500_000
+#: Words whose ids a process remembers, beside those of the texts at hand, and the longest that it does.
+CACHED_WORDS = 200_000
+CACHED_CHARS = 64
+#: Words that are given to the library at once; what it returns is much larger than the ids.
+WORDS_AT_ONCE = 8192
+#: Text that is encoded at once; a longer text is taken as a whole.
+TEXT_BYTES = 1_000_000
 
 
 class LongWordEncoder:
@@ -72,13 +77,16 @@ class LongWordEncoder:
         known.update((word, older[word]) for word in new if word in older)
         new = [word for word in new if word not in known]
         short = [word for word in new if len(word) <= self.leaf_chars]
-        ids = [x.ids for x in self.tokenizer.encode_batch_fast(short, add_special_tokens=False)]
-        flat, at = np.fromiter(chain.from_iterable(ids), "<u4").tobytes(), 0
-        for word, own in zip(short, ids):
-            known[word] = flat[at:(at := at + 4 * len(own))]
-        long = {word: np.array(self._encode_long(word), "<u4").tobytes() for word in new if len(word) > self.leaf_chars}
-        if long:
-            return [b"".join([long[w] if w in long else known[w] for w in words]) for words in split]
+        passing: dict[str, bytes] = {}  # words too long to remember
+        for start in range(0, len(short), WORDS_AT_ONCE):
+            group = short[start:start + WORDS_AT_ONCE]
+            ids = [x.ids for x in self.tokenizer.encode_batch_fast(group, add_special_tokens=False)]
+            flat, at = np.fromiter(chain.from_iterable(ids), "<u4").tobytes(), 0
+            for word, own in zip(group, ids):
+                (known if len(word) <= CACHED_CHARS else passing)[word] = flat[at:(at := at + 4 * len(own))]
+        passing |= {word: np.array(self._encode_long(word), "<u4").tobytes() for word in new if len(word) > self.leaf_chars}
+        if passing:
+            return [b"".join([passing[w] if w in passing else known[w] for w in words]) for words in split]
         return [b"".join([known[w] for w in words]) for words in split]
 
     def _encode_long(self, text: str) -> list[int]:
@@ -128,6 +136,10 @@ def _encoder(path: str) -> LongWordEncoder:
     return LongWordEncoder(path)
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+
+
 def encode_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """``(doc_id, ids)`` of every whole text, ids as little-endian unsigned 32-bit integers.
 
@@ -137,11 +149,11 @@ def encode_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame
     path = tokenizer or tokenizer_path("word_bpe_49k.json")
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=TEXT_BYTES):
             ids = _encoder(path).encode([x or "" for x in batch.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(encode, "doc_id long, ids binary")
+    return _texts(docs).mapInArrow(encode, "doc_id long, ids binary")
 
 
 def decode_documents(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -149,16 +161,30 @@ def decode_documents(encoded: DataFrame, tokenizer: str | None = None) -> DataFr
     path = tokenizer or tokenizer_path("word_bpe_49k.json")
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "ids"):
+        for batch in text_slices(batches, "ids", TEXT_BYTES):
             texts = [_encoder(path).decode(x or b"") for x in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids binary, text string")
 
 
+def round_trip(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """What :func:`encode_documents` and then :func:`decode_documents` give, from one
+    Python process a task in place of two."""
+    path = tokenizer or tokenizer_path("word_bpe_49k.json")
+
+    def both(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, max_bytes=TEXT_BYTES):
+            ids = _encoder(path).encode([x or "" for x in batch.column("text").to_pylist()])
+            texts = [_encoder(path).decode(x) for x in ids]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary()), pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+
+    return _texts(docs).mapInArrow(both, "doc_id long, ids binary, text string")
+
+
 def encoded_document_digests(spark: SparkSession, root: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every row of ``documents``."""
-    decoded = decode_documents(encode_documents(spark.read.parquet(f"{root}/documents.parquet")))
+    decoded = round_trip(spark.read.parquet(f"{root}/documents.parquet"))
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))

@@ -4,9 +4,9 @@ Parser events of the standard library stream past once and give the page as
 lines, one per block element. Each line's ratio of text to tags is smoothed with a
 Gaussian, so a short line among long ones counts as part of them. The content is the
 smallest element that holds all lines above a threshold, so that no heading, table
-or short paragraph between them is lost. On pages that mark their articles, these
-are the content as a whole. Elements that are boilerplate by their name (menus, forms, scripts) or by their class (adverts,
-comments) are never part of it.
+or short paragraph between them is lost. If some of these lines lie in elements that
+the page marks as articles, the content is all articles that hold more than links. Elements that are boilerplate by their name (menus, forms,
+scripts) or by their class (adverts, comments) are never part of it.
 """
 
 from __future__ import annotations
@@ -31,12 +31,21 @@ LINES = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "pre",
 #: Elements that are never content.
 BOILERPLATE = {"nav", "footer", "aside", "form", "script", "style", "noscript", "template", "title", "iframe", "button", "select",
                "textarea", "dialog", "svg", "canvas", "object", "menu"}
-#: Words in a class, id or role that mark an element as boilerplate.
+#: Words that mark an element as boilerplate if its class, role or id holds no others than these and ``LAYOUT``.
 MARKS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies",
          "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "promotion", "related",
          "replies", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
+#: Words that tell where an element is and not what it holds.
+LAYOUT = {"area", "bar", "block", "bottom", "box", "column", "container", "content", "global", "inner", "item", "items", "left", "links", "list", "main",
+          "page", "panel", "posts", "primary", "right", "secondary", "section", "site", "slot", "top", "unit", "wrap", "wrapper"}
 #: Marks that only count outside an article, where they name its own heading.
 OUTER_MARKS = {"header", "masthead"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Open elements that a start tag ends, unless one of the others was opened since.
+ENDED_BY = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+            "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}), "tr": ({"td", "th", "tr"}, {"table"})}
+#: Elements that no paragraph can hold; their start ends an open one.
+BLOCKS = (CONTAINERS - {"td", "th"}) | (LINES - {"html", "head", "tr", "caption"}) | {"nav", "footer", "aside", "form", "header", "menu", "dialog"}
 #: Elements without an end tag.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Standard deviation of the smoothing, in lines.
@@ -67,13 +76,36 @@ class Lines(HTMLParser):
             return True
         if tag in ("html", "body", "main"):
             return False
-        words = set()
+        marks = MARKS if inside else MARKS | OUTER_MARKS
         for name, value in attributes:
-            if name in ("class", "id", "role"):
-                words.update(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value or "").lower()))
             if name == "hidden" or name == "aria-hidden" and value == "true":
                 return True
-        return bool(words & (MARKS if inside else MARKS | OUTER_MARKS))
+            if name in ("class", "id", "role") and tag not in HEADINGS:
+                for own in (value or "").split():
+                    words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", own).lower()))
+                    if words & marks and words <= marks | LAYOUT:
+                        return True
+        return False
+
+    def end_from(self, at: int) -> None:
+        """End the open elements from position ``at`` on."""
+        self.end_line()
+        self.skipping -= sum(x[2] for x in self.open[at:])
+        del self.open[at:]
+
+    def end_open(self, tag: str) -> None:
+        """End the elements that HTML ends where ``tag`` starts."""
+        ended, outer = ENDED_BY.get(tag, (set(), set()))
+        for at in reversed(range(len(self.open))):
+            if self.open[at][0] in outer:
+                break
+            if self.open[at][0] in ended:
+                self.end_from(at)
+                break
+        if tag in BLOCKS:
+            at = next((i for i in reversed(range(len(self.open))) if self.open[i][0] == "p"), None)
+            if at is not None:
+                self.end_from(at)
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -81,6 +113,7 @@ class Lines(HTMLParser):
         if tag in VOID - {"hr"}:
             self.tags += 1
             return
+        self.end_open(tag)
         article = tag in ("article", "main")
         boilerplate = self.is_boilerplate(tag, attributes)
         if article and not boilerplate and self.skipping and not self.articles:
@@ -90,7 +123,7 @@ class Lines(HTMLParser):
             self.skipping = 0
         if tag in CONTAINERS or tag in LINES or tag == "header" or boilerplate:
             self.end_line()
-        if tag in CONTAINERS and tag not in ("table", "ul", "ol", "dl") or boilerplate or tag == "header":
+        if tag in CONTAINERS or boilerplate or tag == "header":
             region = self.open[-1][1] if self.open else 0
             if tag not in PARTS:
                 self.around.append(region)
@@ -109,8 +142,7 @@ class Lines(HTMLParser):
             self.end_line()
         at = next((i for i in reversed(range(len(self.open))) if self.open[i][0] == tag), None)
         if at is not None:
-            self.skipping -= sum(x[2] for x in self.open[at:])
-            del self.open[at:]
+            self.end_from(at)
 
     def handle_data(self, data: str) -> None:
         if not self.skipping:
@@ -145,16 +177,21 @@ def main_text(html: str | None) -> str:
     parser.close()
     parser.end_line()
     lines = parser.lines
-    if any(x[1] for x in lines):
-        return "\n".join(x[2] for x in lines if x[1])
     if not lines:
         return ""
-    ratio = smoothed(np.array([max(0, len(text) - 2 * linked) / (1 + tags) for _, _, text, tags, linked in lines]))
-    content = smallest_around({x[0] for x, high in zip(lines, ratio >= min(ratio.std(), ratio.max())) if high}, parser.around)
+    own = np.array([max(0, len(text) - 2 * linked) / (1 + tags) for _, _, text, tags, linked in lines])
+    ratio = smoothed(own)
+    high = ratio >= min(ratio.std(), ratio.max())
+    if (high & (own > 0)).any():  # otherwise all of the page is links
+        high &= own > 0
+    marked = any(x[1] for x, y in zip(lines, high) if y)
+    # Of marked articles the short ones count too, if they are more than links.
+    found = {x[0] for x, y, z in zip(lines, high, own) if (x[1] and (y or z > 0) if marked else y)}
+    content = smallest_around(found, parser.around)
     inside = [False] * len(parser.around)
     for region, outer in enumerate(parser.around):
         inside[region] = region == content or inside[outer]
-    return "\n".join(x[2] for x in lines if inside[x[0]])
+    return "\n".join(x[2] for x in lines if inside[x[0]] and (x[1] or not marked))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
