@@ -43,16 +43,20 @@ def term_vectors(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> tup
     spark = docs.sparkSession
     text = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")]
     # The space at the end leaves an empty word in every document, which keeps the vocabulary from being empty.
-    words = F.split(F.concat(F.translate("text", UPPER, LOWER), F.lit(" ")), BETWEEN_TERMS)
-    marked = F.transform(words, lambda word: F.concat(word, F.lit(" "), F.col("lang")))  # no term holds a space
+    only_ascii = F.octet_length("text") == F.char_length("text")
+    lowered = F.when(only_ascii, F.lower("text")).otherwise(F.translate("text", UPPER, LOWER))
+    words = F.split(F.concat(lowered, F.lit(" ")), BETWEEN_TERMS)
+
+    def marked(words: Column) -> Column:  # no term holds a space
+        return F.transform(words, lambda word: F.concat(word, F.lit(" "), F.col("lang"))).alias("words")
     texts = docs.select(*text)
     if texts.groupBy("lang").count().where(F.col("count") >= least_documents).isEmpty():
         return (spark.createDataFrame([], "lang string, source string, terms array<struct<term_id: int, n: double>>"),
                 spark.createDataFrame([], "term_id int, lang string, term string"))
-    documents = texts.select("lang", "source", marked.alias("words"))
-    model = CountVectorizer(inputCol="words", outputCol="vector", minDF=float(least_documents), vocabSize=ALL_TERMS).fit(documents)
+    vectorizer = CountVectorizer(inputCol="words", outputCol="vector", minDF=float(least_documents), vocabSize=ALL_TERMS)
+    model = vectorizer.fit(texts.select(marked(F.array_distinct(words))))  # repeats don't change which terms are kept
     vector = F.unwrap_udt(F.col("vector"))
-    vectors = model.transform(documents).select("lang", "source", F.arrays_zip(
+    vectors = model.transform(texts.select("lang", "source", marked(words))).select("lang", "source", F.arrays_zip(
         vector["indices"].alias("term_id"), vector["values"].alias("n")).alias("terms"))
     names = spark.createDataFrame(list(enumerate(model.vocabulary)), "term_id int, name string")
     term = F.substring_index("name", " ", 1)
