@@ -39,17 +39,28 @@ def member_listing(members: DataFrame) -> DataFrame:
 def _only_value(body: F.Column, schema: str) -> F.Column:
     """The JSON value that makes up the whole body; null if anything follows it.
 
-    The parser stops after the first value, so the body is read as the elements
-    of an array, which must have exactly one.
+    The parser stops after the first value and would pass over the rest. So the body is
+    read as the first element of an array whose second holds the hash of the body:
+    no body can bring its own, and a bracket too many leaves the array without one.
     """
-    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{schema}>")
-    return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
+    mark = F.sha2(body, 256)
+    wrapped = F.concat(F.lit("["), body, F.lit(',["'), mark, F.lit('"]]'))
+    # The lambda names the parsed value, so that it isn't parsed again for each use.
+    return F.get(F.transform(F.array(F.from_json(wrapped, f"array<{schema}>")), lambda values: F.when(
+        (F.size(values) == 2) & F.coalesce(_text(F.get(values, F.lit(1)), schema) == mark, F.lit(False)), F.get(values, F.lit(0)))), F.lit(0))
 
 
-def _plain_digits(number: F.Column) -> F.Column:
-    """A number written with an exponent or a fraction as plain digits; other text as it is."""
-    written = number.rlike(r"\A-?\d+(\.\d+)?([eE][+-]?\d+)?\z") & number.rlike("[.eE]")
-    return F.when(written, number.try_cast("decimal(38,0)").cast("string")).otherwise(number)
+def _text(mark: F.Column, schema: str) -> F.Column:
+    """The text in a one-element array that was parsed with ``schema``."""
+    return F.try_variant_get(mark, "$[0]", "string") if schema == "variant" else F.try_variant_get(F.get(mark, F.lit(0)), "$", "string")
+
+
+def _id_text(element: F.Column) -> F.Column:
+    """The ID of a message as text: a string as given, a number as plain digits."""
+    text = F.try_variant_get(element, "$.ID", "string")
+    number = F.schema_of_variant(F.try_variant_get(element, "$.ID", "variant")) != "STRING"
+    written = text.rlike(r"\A-?\d+(\.\d+)?([eE][+-]?\d+)?\z") & text.rlike("[.eE]")
+    return F.when(number & written, text.try_cast("decimal(38,0)").cast("string")).otherwise(text)
 
 
 def _parsed(members: DataFrame) -> DataFrame:
@@ -113,7 +124,7 @@ def parse_message_members(members: DataFrame) -> DataFrame:
 
     return rows.select(
         "archive_id", "channel_id", F.col("num").cast("int").alias("num"),
-        _plain_digits(field("ID")).alias("raw_id"), field("Timestamp").alias("raw_ts"),
+        _id_text(F.col("element")).alias("raw_id"), field("Timestamp").alias("raw_ts"),
         field("Contents").alias("contents"), field("Attachments").alias("raw_attachments"))
 
 

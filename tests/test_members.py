@@ -19,6 +19,26 @@ def test_message_files_are_read_exactly(spark):
     assert {r.archive_id for r in malformed_members(members).collect()} == {"3", "4", "5", "6", "7", "8", "9"}
 
 
+def test_no_bracket_too_many_is_read_over(spark):
+    bodies = ['[{"ID": 1}]]', '[{"ID": 1}]] trailing', '[{"ID": 1}],["x"]', '[{"ID": 1}],["x"]]', "[]]", "[]"]
+    found = malformed_members(_members(spark, bodies, "Messages/c5/messages.json")).collect()
+    assert {r.archive_id for r in found} == {"0", "1", "2", "3", "4"}
+    bodies = ['{"5": "a"}]', '{"5": "a"}}', '{"5": "a"}] x', '{"5": "a"}']
+    assert {r.archive_id for r in malformed_members(_members(spark, bodies, "Messages/index.json")).collect()} == {"0", "1", "2"}
+
+
+def test_only_numbers_are_written_out(spark):
+    body = '[{"ID": "1.50"}, {"ID": "1e3"}, {"ID": 1e3}, {"ID": 12}, {"ID": null}, {}]'
+    rows = parse_message_members(_members(spark, [body], "Messages/c5/messages.json")).collect()
+    assert [r.raw_id for r in sorted(rows, key=lambda r: r.num)] == ["1.50", "1e3", "1000", "12", None, None]
+
+
+def test_each_kind_of_body_is_parsed_once(spark):
+    members = _members(spark, [""], "Messages/c5/messages.json")
+    for job in (parse_message_members, parse_channel_index, malformed_members):
+        assert job(members)._jdf.queryExecution().optimizedPlan().toString().count("from_json") <= 2
+
+
 def test_index_keeps_the_last_value_of_a_key(spark):
     members = _members(spark, ['{"5": "old", "6": null, "5": "new"}', '{"5": "x"} trailing', '{"5": 1}', "{}"], "Messages/index.json")
     assert {tuple(r) for r in parse_channel_index(members).collect()} == {("0", "5", "new"), ("0", "6", None)}
