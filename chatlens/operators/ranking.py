@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from chatlens.operators.running import with_running_total
 from chatlens.session import materialize
 
 
@@ -43,9 +44,12 @@ def with_count_ranks(counts: DataFrame, by: list[str], n: str = "n") -> DataFram
     ``counts`` should be stored, as it is read several times.
     """
     freq = counts.groupBy(*by, n).agg(F.count(F.lit(1)).alias("_tied"))
-    running = Window.partitionBy(*by).orderBy(F.desc(n)).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    freq = (freq.withColumn("rank_max", F.sum("_tied").over(running).cast("long"))
+    if by:
+        running = Window.partitionBy(*by).orderBy(F.desc(n)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        freq = freq.withColumn("rank_max", F.sum("_tied").over(running))
+    else:
+        freq = with_running_total(freq, [F.desc(n)], "_tied", "rank_max")
+    freq = (freq.withColumn("rank_max", F.col("rank_max").cast("long"))
             .withColumn("rank_min", (F.col("rank_max") - F.col("_tied") + 1).cast("long")))
     return join_key_totals(counts, materialize(freq, "count_ranks"), [*by, n], "_tied")
 
