@@ -3,10 +3,9 @@ written as its own table, plus each archive's word ranking as text.
 
 The message table of both forms is written once to the shared folder and read back,
 so the thirteen analyses share one scan of a narrow table and a lost executor
-never forces the ingestion to run again.  Result tables are partitioned by a
-hash bucket of the archive (a fixed number of folders however many archives
-there are); reprocessing an archive rewrites only its bucket and replaces
-exactly that archive's rows.
+never forces the ingestion to run again.  Result tables lie in buckets by archive;
+reprocessing an archive rewrites only its bucket and replaces exactly that
+archive's rows, in one step.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from chatlens import sources
 from chatlens.operators import letters, summary, timeline, words
 from chatlens.operators.ingest import all_clean_messages
-from chatlens.operators.upserts import replace_archive_rows
+from chatlens.operators.upserts import read_archive_rows, replace_archive_rows
 from chatlens.session import job_folder, materialize
 
 BY = ["archive_id"]
@@ -66,8 +65,8 @@ def write_word_rankings(top: DataFrame, path: str, archives: DataFrame | None =
 
 
 def read_report_table(spark: SparkSession, path: str) -> DataFrame:
-    """A report table without its storage bucket column."""
-    return spark.read.parquet(path).drop("bucket")
+    """A report table as it is stored now."""
+    return read_archive_rows(spark, path)
 
 
 def read_word_rankings(spark: SparkSession, path: str) -> DataFrame:
