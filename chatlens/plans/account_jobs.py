@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens import sources
-from chatlens.operators import distinctive, forecast, letters, profiles, recap, sessions, summary, timeline, words
+from chatlens.operators import distinctive, forecast, letters, phrases, profiles, recap, replies, sessions, summary, timeline, words
 from chatlens.operators.upserts import AccountMessageTable
 from chatlens.plans.inputs import SEND_TIME, account_messages, every_message
 from chatlens.plans.quality_jobs import channel_dimension_upsert
@@ -140,3 +140,13 @@ def account_distinctive_words(spark: SparkSession, root: str) -> DataFrame:
     """Per account, the 25 words it overuses most against all other accounts."""
     return distinctive.account_distinctive_words(
         account_messages(spark, root, with_names=False, columns=[*SEND_TIME, "contents"]))
+
+
+def account_reply_times(spark: SparkSession, root: str) -> DataFrame:
+    """How often and how fast each account answers each other one, in the channels that both exported."""
+    return replies.reply_times(account_messages(spark, root, with_names=False, columns=SEND_TIME))
+
+
+def account_top_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Per account, the 500 phrases of two to five words that it uses most."""
+    return phrases.top_phrases(account_messages(spark, root, with_names=False), BY)

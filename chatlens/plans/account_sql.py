@@ -156,3 +156,25 @@ SELECT account_id, CAST(row_number() OVER (PARTITION BY account_id ORDER BY scor
        word, CAST(a AS BIGINT) AS n, CAST(b AS BIGINT) AS n_others, score
 FROM scored QUALIFY position <= 25
 """
+
+ACCOUNT_REPLY_TIMES = f"""{ALL_MESSAGES_CTE},
+o AS (SELECT account_id, channel_id, ts_utc, lag(account_id) OVER w AS before_id, lag(ts_utc) OVER w AS before_ts
+      FROM a WINDOW w AS (PARTITION BY channel_id ORDER BY ts_utc, account_id))
+SELECT account_id, before_id AS replied_to_id, count(*) AS n_replies, count(DISTINCT channel_id) AS n_channels,
+       median((epoch_us(ts_utc) - epoch_us(before_ts)) / 1000000) AS median_seconds
+FROM o WHERE before_id <> account_id AND ts_utc <= before_ts + INTERVAL 24 HOURS
+GROUP BY ALL
+"""
+
+ACCOUNT_TOP_PHRASES = f"""{ALL_MESSAGES_CTE},
+w AS (SELECT account_id, {tokens('contents')} AS t FROM a),
+s AS (SELECT account_id, t, unnest(range(1, len(t))) AS i FROM w),
+p AS (SELECT account_id, array_to_string(t[i:i + k - 1], ' ') AS phrase, CAST(k AS INTEGER) AS n_words
+      FROM s, (SELECT unnest(range(2, 6)) AS k) WHERE i + k - 1 <= len(t)),
+c AS (SELECT account_id, phrase, n_words, count(*) AS n FROM p GROUP BY ALL HAVING count(*) > 1),
+held AS (SELECT account_id, n, regexp_replace(phrase, '^[^ ]+ ', '') AS phrase FROM c
+         UNION SELECT account_id, n, regexp_replace(phrase, ' [^ ]+$', '') FROM c),
+r AS (SELECT c.*, row_number() OVER (PARTITION BY account_id ORDER BY n DESC, phrase) AS position
+      FROM c ANTI JOIN held USING (account_id, n, phrase))
+SELECT account_id, CAST(position AS INTEGER) AS position, phrase, n_words, n FROM r WHERE position <= 500
+"""
