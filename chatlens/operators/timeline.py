@@ -8,7 +8,7 @@ no rows, even between active years.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -16,8 +16,35 @@ from chatlens.functions import hour_label, month_label
 from chatlens.functions.text import text_measure
 
 
+#: Columns of :func:`calendar_totals` besides its keys.
+TOTALS = ["total_messages", "total_length", "total_texts"]
+
+
+def calendar_totals(messages: DataFrame, by: list[str]) -> DataFrame:
+    """Messages, summed length and number of non-null texts by local year, month and hour.
+
+    At most 288 rows a group and year. The functions of this module that count messages
+    or take their mean length, but for the crosstabs, accept it in place of the messages.
+    """
+    length = text_measure(messages, "text_length")
+    return with_calendar(messages).groupBy(*by, "year", "month", "hour").agg(
+        F.count(F.lit(1)).alias("total_messages"), F.sum(length.cast("long")).alias("total_length"), F.count(length).alias("total_texts"))
+
+
+def _n_messages(messages: DataFrame) -> Column:
+    return F.sum("total_messages") if set(TOTALS) <= set(messages.columns) else F.count(F.lit(1))
+
+
+def _mean_length(messages: DataFrame) -> Column:
+    if set(TOTALS) <= set(messages.columns):
+        return F.try_divide(F.sum("total_length"), F.sum("total_texts"))
+    return F.avg(text_measure(messages, "text_length"))
+
+
 def with_calendar(messages: DataFrame) -> DataFrame:
     """Add the local year, month and hour that key every time analysis."""
+    if set(TOTALS) <= set(messages.columns):
+        return messages
     return (messages.withColumn("year", F.year("ts_local"))
             .withColumn("month", F.month("ts_local"))
             .withColumn("hour", F.hour("ts_local")))
@@ -35,8 +62,8 @@ def month_spine(years: DataFrame, by: list[str]) -> DataFrame:
 
 def messages_and_length_by_hour(messages: DataFrame, by: list[str]) -> DataFrame:
     """Messages and mean length of non-null text per hour of day, in one pass."""
-    filled = _hourly(messages, by, [], [F.count(F.lit(1)).alias("n"),
-                                        F.avg(text_measure(messages, "text_length")).alias("mean_length")])
+    filled = _hourly(messages, by, [], [_n_messages(messages).alias("n"),
+                                        _mean_length(messages).alias("mean_length")])
     return filled.select(*by, "hour", hour_label(F.col("hour")).alias("hour_label"),
                          F.coalesce("n", F.lit(0)).cast("long").alias("n"),
                          F.coalesce("mean_length", F.lit(0.0)).alias("mean_length"))
@@ -79,7 +106,7 @@ def _hourly(messages: DataFrame, by: list[str], keys: list[str], aggs: list) ->
 
 def messages_by_month(messages: DataFrame, by: list[str]) -> DataFrame:
     """Messages per local calendar month, 12 rows per active year, in date order."""
-    filled = _monthly(messages, by, [F.count(F.lit(1)).alias("n")])
+    filled = _monthly(messages, by, [_n_messages(messages).alias("n")])
     return (filled.select(*by, "year", "month",
                           month_label(F.col("year"), F.col("month")).alias("month_label"),
                           F.coalesce("n", F.lit(0)).cast("long").alias("n"))
@@ -89,7 +116,7 @@ def messages_by_month(messages: DataFrame, by: list[str]) -> DataFrame:
 def length_by_month(messages: DataFrame, by: list[str]) -> DataFrame:
     """Mean code-point length of non-null text per local month; empty months are 0."""
     filled = _monthly(messages, by,
-                      [F.avg(text_measure(messages, "text_length")).alias("mean_length")])
+                      [_mean_length(messages).alias("mean_length")])
     return (filled.select(*by, "year", "month",
                           month_label(F.col("year"), F.col("month")).alias("month_label"),
                           F.coalesce("mean_length", F.lit(0.0)).alias("mean_length")))
@@ -97,7 +124,7 @@ def length_by_month(messages: DataFrame, by: list[str]) -> DataFrame:
 
 def messages_by_hour(messages: DataFrame, by: list[str]) -> DataFrame:
     """Messages per local hour of day over all dates: 24 rows per group."""
-    filled = _hourly(messages, by, [], [F.count(F.lit(1)).alias("n")])
+    filled = _hourly(messages, by, [], [_n_messages(messages).alias("n")])
     return (filled.select(*by, "hour", hour_label(F.col("hour")).alias("hour_label"),
                           F.coalesce("n", F.lit(0)).cast("long").alias("n")))
 
@@ -105,14 +132,14 @@ def messages_by_hour(messages: DataFrame, by: list[str]) -> DataFrame:
 def length_by_hour(messages: DataFrame, by: list[str]) -> DataFrame:
     """Mean length of non-null text per local hour of day: 24 rows per group."""
     filled = _hourly(messages, by, [],
-                     [F.avg(text_measure(messages, "text_length")).alias("mean_length")])
+                     [_mean_length(messages).alias("mean_length")])
     return (filled.select(*by, "hour", hour_label(F.col("hour")).alias("hour_label"),
                           F.coalesce("mean_length", F.lit(0.0)).alias("mean_length")))
 
 
 def messages_by_year_hour(messages: DataFrame, by: list[str]) -> DataFrame:
     """The 24-hour profile of every active local year, with the year's total."""
-    filled = _hourly(messages, by, ["year"], [F.count(F.lit(1)).alias("n")])
+    filled = _hourly(messages, by, ["year"], [_n_messages(messages).alias("n")])
     n = F.coalesce("n", F.lit(0)).cast("long")
     # The window holds the 24 rows of one group and year, already together
     # after the fill's aggregation.
@@ -125,7 +152,7 @@ def messages_by_year_hour(messages: DataFrame, by: list[str]) -> DataFrame:
 def length_by_year_hour(messages: DataFrame, by: list[str]) -> DataFrame:
     """Mean length of non-null text per active local year and hour of day."""
     filled = _hourly(messages, by, ["year"],
-                     [F.avg(text_measure(messages, "text_length")).alias("mean_length")])
+                     [_mean_length(messages).alias("mean_length")])
     return (filled.select(*by, "year", "hour", hour_label(F.col("hour")).alias("hour_label"),
                           F.coalesce("mean_length", F.lit(0.0)).alias("mean_length")))
 

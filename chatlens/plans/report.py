@@ -20,21 +20,41 @@ from chatlens.operators.upserts import read_archive_rows, replace_archive_rows
 from chatlens.session import job_folder, materialize
 
 BY = ["archive_id"]
+#: Key columns of each report table besides archive_id.
+REPORT_KEYS = {
+    "message_summary": [],
+    "character_summary": [],
+    "letter_frequency": ["letter"],
+    "compare_letter_frequency": ["letter"],
+    "messages_by_month": ["year", "month"],
+    "messages_by_hour": ["hour"],
+    "messages_by_year_hour": ["year", "hour"],
+    "length_by_month": ["year", "month"],
+    "length_by_hour": ["hour"],
+    "length_by_year_hour": ["year", "hour"],
+    "word_summary": [],
+    "top_words": ["position"],
+    "word_trends": ["word", "year", "month"],
+}
 
 
 def report_tables(messages: DataFrame, baseline: DataFrame) -> dict[str, DataFrame]:
-    """The thirteen per-archive results, by table name."""
+    """The thirteen per-archive results, by table name.
+
+    The six calendar tables are rolled up from one small table of hours.
+    """
+    calendar = materialize(timeline.calendar_totals(messages, BY), "calendar")
     return {
         "message_summary": summary.message_summary(messages, BY),
         "character_summary": summary.character_summary(messages, BY),
         "letter_frequency": letters.letter_frequency(messages, BY),
         "compare_letter_frequency": letters.compare_letter_frequency(messages, baseline, BY),
-        "messages_by_month": timeline.messages_by_month(messages, BY),
-        "messages_by_hour": timeline.messages_by_hour(messages, BY),
-        "messages_by_year_hour": timeline.messages_by_year_hour(messages, BY),
-        "length_by_month": timeline.length_by_month(messages, BY),
-        "length_by_hour": timeline.length_by_hour(messages, BY),
-        "length_by_year_hour": timeline.length_by_year_hour(messages, BY),
+        "messages_by_month": timeline.messages_by_month(calendar, BY),
+        "messages_by_hour": timeline.messages_by_hour(calendar, BY),
+        "messages_by_year_hour": timeline.messages_by_year_hour(calendar, BY),
+        "length_by_month": timeline.length_by_month(calendar, BY),
+        "length_by_hour": timeline.length_by_hour(calendar, BY),
+        "length_by_year_hour": timeline.length_by_year_hour(calendar, BY),
         "word_summary": summary.word_summary(messages, BY),
         "top_words": words.top_words(messages, BY),
         "word_trends": words.word_trends(messages, BY),
