@@ -10,6 +10,8 @@ archive's rows, in one step.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from chatlens import sources
 from chatlens.operators import letters, summary, timeline, words
 from chatlens.operators.ingest import all_clean_messages
 from chatlens.operators.upserts import read_archive_rows, replace_archive_rows
-from chatlens.session import job_folder, materialize
+from chatlens.session import job_folder, materialize, side_by_side
 
 BY = ["archive_id"]
 #: Key columns of each report table besides archive_id.
@@ -106,14 +108,12 @@ def write_report(spark: SparkSession, messages: DataFrame, baseline: DataFrame,
                              "contents", "attachments")
     m = materialize(narrow, "report_messages")
     archives = materialize(archives if archives is not None else m.select("archive_id").distinct(), "report_archives")
-    counts = []
     tables = report_tables(m, baseline)
-    for name, df in tables.items():
-        # Archives without rows in a result lose those of an earlier run too.
-        counts.append((name, replace_archive_rows(spark, df, f"{out}/{name}", archives)))
+    # Archives without rows in a result lose those of an earlier run too.
+    stored = side_by_side(spark, [partial(replace_archive_rows, spark, df, f"{out}/{name}", archives) for name, df in tables.items()])
     top = read_report_table(spark, f"{out}/top_words").join(archives, "archive_id", "left_semi")
     write_word_rankings(top, f"{out}/word_rankings", archives)
-    return spark.createDataFrame(counts, "name string, row_count long")
+    return spark.createDataFrame(list(zip(tables, stored)), "name string, row_count long")
 
 
 def write_report_job(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every chatlens job relies on: UTC session time (all timestamps are
@@ -95,3 +98,13 @@ def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
     path = job_folder(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def side_by_side(spark: SparkSession, jobs: list[Callable[[], object]], at_once: int = 4) -> list:
+    """Run jobs that don't depend on each other, ``at_once`` at a time; return their results in order.
+
+    Small jobs leave most executors idle, so several of them share the cluster. The
+    first failure is raised once the running jobs have ended.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        return [x.result() for x in [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]]
