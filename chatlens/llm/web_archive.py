@@ -5,10 +5,11 @@ member per record, and passes on where each record lies. A page whose payload wa
 already captured becomes a ``revisit`` record without payload.
 
 Index: the captures are sorted by reversed-host key (``org,example,www)/path``)
-and stored in compressed blocks of ``BLOCK_CAPTURES``. A sparse directory keeps
-the first key of each block and where the block lies, so a lookup is a binary
-search in the directory, one range read of a block, a binary search in it, and
-one range read of a record.
+and stored in compressed blocks of ``BLOCK_CAPTURES``. A sparse directory has a row for
+each file of blocks, with the first and last keys of its blocks in order and where they
+lie. A lookup goes to the files whose range holds the key; there it is a binary search
+among the blocks, one range read of a block, a binary search in it, and one range
+read of a record.
 
 Files are opened with ``pyarrow.fs``, so the folder can be on any file system
 that the executors share. Repeated tasks write files with new names, and only
@@ -19,7 +20,7 @@ from __future__ import annotations
 
 import json
 import zlib
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from urllib.parse import urlsplit
@@ -41,6 +42,8 @@ FILE_BYTES = 1_000_000_000
 LEAST_REVISIT_BYTES = 100
 
 _CAPTURE = "key string, page_id long, file string, start long, length long"
+_DIRECTORY = ("file string, first_key string, last_key string, first_keys array<string>, last_keys array<string>, "
+              "starts array<long>, lengths array<long>")
 
 
 def url_key(url: str | None) -> str:
@@ -146,7 +149,7 @@ def _write_index(captures: DataFrame, folder: str) -> dict[str, str]:
                 nonlocal at
                 member = _gzip("\n".join(json.dumps(x) for x in held[:BLOCK_CAPTURES]).encode())
                 file.write(member)
-                rows.append((held[0][0], held[:BLOCK_CAPTURES][-1][0], name, at, len(member)))
+                rows.append((held[0][0], held[:BLOCK_CAPTURES][-1][0], at, len(member)))
                 at += len(member)
                 del held[:BLOCK_CAPTURES]
             for batch in batches:
@@ -156,15 +159,23 @@ def _write_index(captures: DataFrame, folder: str) -> dict[str, str]:
             if held:
                 close()
         if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["first_key", "last_key", "file", "start", "length"])
+            first_keys, last_keys, starts, lengths = zip(*rows)
+            row = {"file": name, "first_key": first_keys[0], "last_key": last_keys[-1], "first_keys": first_keys,
+                   "last_keys": last_keys, "starts": starts, "lengths": lengths}
+            yield pa.RecordBatch.from_pylist([row])
 
     parts = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     directory = (captures.repartitionByRange(parts, "key", "page_id").sortWithinPartitions("key", "page_id")
-                 .mapInArrow(write, "first_key string, last_key string, file string, start long, length long"))
+                 .mapInArrow(write, _DIRECTORY))
     directory.write.parquet(f"{folder}/directory")
     return {"blocks": blocks, "directory": f"{folder}/directory"}
 
 
+def blocks_holding(first_keys: list[str], last_keys: list[str], key: str) -> range:
+    """The numbers of the blocks that can hold ``key``; there are several if many captures share it."""
+    return range(bisect_left(last_keys, key), bisect_right(first_keys, key))
+
+
 def read_archive(spark: SparkSession, archive: dict[str, str], urls: list[str] | None = None) -> DataFrame:
     """Captures of an archive: ``page_id, record_type, digest, refers_to, payload`` (null for revisits).
 
@@ -175,24 +186,20 @@ def read_archive(spark: SparkSession, archive: dict[str, str], urls: list[str] |
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = _opened(archive["blocks"])
         for batch in batches:
-            for block in batch.to_pylist():
-                at = 0 if wanted is None else bisect_left(wanted, block["first_key"])
-                if wanted is not None and (at == len(wanted) or wanted[at] > block["last_key"]):
+            for row in batch.to_pylist():
+                chosen = range(len(row["starts"])) if wanted is None else sorted(
+                    {block for key in wanted for block in blocks_holding(row["first_keys"], row["last_keys"], key)})
+                if not chosen:
                     continue
-                with system.open_input_file(f"{path}/{block['file']}") as file:
-                    lines = zlib.decompress(file.read_at(block["length"], block["start"]), wbits=31).split(b"\n")
-                captures = [json.loads(line) for line in lines]
-                if wanted is not None:
-                    keys, found = [x[0] for x in captures], []
-                    while at < len(wanted) and wanted[at] <= block["last_key"]:
-                        first = bisect_left(keys, wanted[at])
-                        while first < len(keys) and keys[first] == wanted[at]:
-                            found.append(captures[first])
-                            first += 1
-                        at += 1
-                    captures = found
-                if captures:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*captures)], ["key", "page_id", "file", "start", "length"])
+                with system.open_input_file(f"{path}/{row['file']}") as file:
+                    for block in chosen:
+                        lines = zlib.decompress(file.read_at(row["lengths"][block], row["starts"][block]), wbits=31).split(b"\n")
+                        captures = [json.loads(line) for line in lines]
+                        if wanted is not None:
+                            keys = [x[0] for x in captures]
+                            captures = [x for key in wanted for x in captures[bisect_left(keys, key):bisect_right(keys, key)]]
+                        if captures:
+                            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*captures)], ["key", "page_id", "file", "start", "length"])
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = _opened(archive["records"])
@@ -218,7 +225,10 @@ def read_archive(spark: SparkSession, archive: dict[str, str], urls: list[str] |
         if file is not None:
             file.close()
 
-    found = spark.read.parquet(archive["directory"]).mapInArrow(find, _CAPTURE)
+    directory = spark.read.schema(_DIRECTORY).parquet(archive["directory"])
+    if wanted is not None:
+        directory = directory.where((F.col("first_key") <= max(wanted, default="")) & (F.col("last_key") >= min(wanted, default="")))
+    found = directory.mapInArrow(find, _CAPTURE)
     # Records are read in the order of the files, spread over all tasks.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return found.repartitionByRange(parts, "file", "start").sortWithinPartitions("file", "start").mapInArrow(

@@ -77,3 +77,27 @@ def test_archive_round_trip(spark, monkeypatch):
 def test_address_keys_reverse_the_host():
     assert web_archive.url_key("https://www.Example.org:8080/a?b=c#d") == "org,example,www:8080)/a?b=c"
     assert web_archive.url_key(None) == ")/"
+
+
+def test_lookup_searches_the_directory():
+    class Counted(list):
+        reads = 0
+
+        def __getitem__(self, i):
+            Counted.reads += 1
+            return super().__getitem__(i)
+
+    # 4096 blocks of two keys each; one key fills three blocks.
+    keys = sorted([f"org,site{i:05})/" for i in range(8187)] + ["org,site04000)/"] * 5)
+    first, last = Counted(keys[::2]), Counted(keys[1::2])
+    for key in ("org,site00000)/", "org,site04000)/", "org,site08186)/", "org,site00007)/x", "a", "z"):
+        Counted.reads = 0
+        found = web_archive.blocks_holding(first, last, key)
+        assert Counted.reads <= 2 * 13
+        assert list(found) == [i for i in range(4096) if keys[2 * i] <= key <= keys[2 * i + 1]]
+
+
+def test_empty_archive(spark):
+    archive = web_archive.write_archive(spark.createDataFrame([], "page_id long, url string, html string"))
+    assert web_archive.read_archive(spark, archive).collect() == []
+    assert web_archive.read_archive(spark, archive, ["https://example.org/"]).collect() == []
