@@ -43,8 +43,12 @@ def _word_order():
 
 
 def top_words(messages: DataFrame, by: list[str], k: int = TOP_WORDS) -> DataFrame:
-    """The first ``k`` words by count, ties by word; rank is the minimum rank."""
-    head = top_k(word_counts(messages, by), by, _word_order(), k)
+    """The first ``k`` words by count, ties by word; rank is the minimum rank.
+
+    Accepts a table of word counts in place of the messages.
+    """
+    counts = messages if {"word", "n"} <= set(messages.columns) else word_counts(messages, by)
+    head = top_k(counts.select(*by, "word", "n"), by, _word_order(), k)
     return rank_within(head, by).select(
         *by, F.col("position").cast("int").alias("position"), "word", "n", "rank")
 
@@ -64,8 +68,8 @@ def trend_pages(messages: DataFrame, by: list[str], page_size: int = PAGE_SIZE,
 
 
 def pages_from_counts(counts: DataFrame, by: list[str], page_size: int = PAGE_SIZE,
-                      max_pages: int = MAX_PAGES) -> DataFrame:
-    """Trend pages from a (by..., word, n) table of word counts."""
+                      max_pages: int = MAX_PAGES, keep: list[str] | None = None) -> DataFrame:
+    """Trend pages from a (by..., word, n) table of word counts, with its columns ``keep``."""
     head = top_k(counts, by, _word_order(), page_size * max_pages)
     vocab = _vocabulary_size(counts, by)
     if by:
@@ -77,7 +81,7 @@ def pages_from_counts(counts: DataFrame, by: list[str], page_size: int = PAGE_SI
     return (head.where(F.col("position") <= kept)
             .select(*by, "word", F.col("n").alias("total"),
                     F.col("position").cast("int").alias("position"),
-                    (F.floor((F.col("position") - 1) / page_size) + 1).cast("int").alias("page")))
+                    (F.floor((F.col("position") - 1) / page_size) + 1).cast("int").alias("page"), *(keep or [])))
 
 
 def word_month_counts(messages: DataFrame, by: list[str]) -> DataFrame:
@@ -88,38 +92,45 @@ def word_month_counts(messages: DataFrame, by: list[str]) -> DataFrame:
     return words.groupBy(*by, "word", "year", "month").agg(F.count(F.lit(1)).alias("n"))
 
 
-def word_trends(messages: DataFrame, by: list[str]) -> DataFrame:
+def word_series(messages: DataFrame, by: list[str], dealt: bool = False) -> DataFrame:
+    """Each word's count per group and its ``series``, a map from month (year * 100 + month) to the count in it.
+
+    The text is shuffled once by group, and its words are then counted where they are.
+    ``dealt`` tells that the messages of a group lie in one task already. The table is
+    stored; :func:`top_words` and :func:`trend_series` accept it.
+    """
+    texts = messages.select(*by, "ts_local", "contents")
+    if by and not dealt:
+        texts = texts.repartition(*by)
+    month = (F.col("year") * 100 + F.col("month")).alias("month")
+    counts = word_month_counts(texts, by).select(*by, "word", month, "n").groupBy(*by, "word").agg(
+        F.sum("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("month", "n"))).alias("series"))
+    return materialize(counts, "word-series", by)
+
+
+def trend_series(counts: DataFrame, by: list[str]) -> DataFrame:
+    """The trend words of each group with their :func:`word_series`, and the ``years`` in which any word of the group occurs."""
+    pages = pages_from_counts(counts, by, keep=["series"])
+    used = counts.select(*by, F.explode(F.map_keys("series")).alias("month"))
+    # A handful of calendar years, collected per group.
+    years = used.groupBy(*by).agg(F.array_sort(F.collect_set(F.floor(F.col("month") / 100).cast("int"))).alias("years"))
+    return pages.join(years, by) if by else pages.withColumn("years", years.scalar())
+
+
+def monthly_rows(series: DataFrame, by: list[str]) -> DataFrame:
+    """The zero-filled months of :func:`trend_series`, a row each. Each row is made from one, without a shuffle."""
+    dense = (series.select(*by, "word", "position", "page", "series", F.explode("years").alias("year"))
+             .select("*", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month")))
+    return dense.select(*by, "word", "position", "page", "year", "month",
+                        F.coalesce(F.col("series")[F.col("year") * 100 + F.col("month")], F.lit(0)).cast("long").alias("n"))
+
+
+def word_trends(messages: DataFrame, by: list[str], dealt: bool = False) -> DataFrame:
     """Zero-filled monthly series of every trend word.
 
     The axis is months 1-12 of each year in which any word occurs in the group.
-    Month counts are restricted to trend words (at most 250 per group) and
-    gathered per word into a map of at most 12 x years entries, so the dense
-    series are generated from small rows without a join on the series itself.
     """
-    # The monthly counts feed three branches (totals, axis years, series), so
-    # they are computed once and kept.
-    monthly = materialize(word_month_counts(messages, by), "word_month_counts")
-    # Totals per word come from the monthly counts, so the text is tokenized once.
-    totals = monthly.groupBy(*by, "word").agg(F.sum("n").alias("n"))
-    # The pages (at most 250 words per group) feed the axis and the counts.
-    pages = materialize(pages_from_counts(totals, by), "trend_pages")
-    # A group's word years: a handful of calendar years, collected per group.
-    years = monthly.groupBy(*by).agg(F.array_sort(F.collect_set("year")).alias("_years"))
-    month_key = F.col("year") * 100 + F.col("month")
-    series = (monthly.join(pages.select(*by, "word"), [*by, "word"], "left_semi")
-              .groupBy(*by, "word")
-              .agg(F.map_from_entries(F.collect_list(F.struct(month_key, F.col("n")))).alias("_series")))
-    rows = pages.join(series, [*by, "word"], "left")
-    if by:
-        rows = rows.join(years, by)
-    else:
-        rows = rows.withColumn("_years", years.select("_years").scalar())
-    dense = (rows.select(*by, "word", "position", "page", "_series",
-                         F.explode("_years").alias("year"))
-             .select(*by, "word", "position", "page", "_series", "year",
-                     F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month")))
-    return dense.select(*by, "word", "position", "page", "year", "month",
-                        F.coalesce(F.col("_series")[month_key], F.lit(0)).cast("long").alias("n"))
+    return monthly_rows(trend_series(word_series(messages, by, dealt), by), by)
 
 
 def with_month_label(df: DataFrame) -> DataFrame:

@@ -124,7 +124,7 @@ def word_month_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def word_trends(spark: SparkSession, root: str) -> DataFrame:
     """Zero-filled monthly series of every trend word per archive."""
-    return words.word_trends(landed_messages(spark, root), BY)
+    return words.word_trends(landed_messages(spark, root, columns=["ts_local", "contents"], group="archive_id"), BY, dealt=True)
 
 
 def channel_top_words(spark: SparkSession, root: str) -> DataFrame:
