@@ -26,14 +26,20 @@ def phrase_counts(messages: DataFrame, by: list[str]) -> DataFrame:
     return found.groupBy(*by, "x.phrase", "x.n_words").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
 
 
-def top_phrases(messages: DataFrame, by: list[str], k: int = TOP_PHRASES) -> DataFrame:
+def top_phrases(messages: DataFrame, by: list[str], k: int = TOP_PHRASES, dealt: bool = False) -> DataFrame:
     """The first ``k`` phrases of each group by use, ties by phrase.
 
     A phrase that only occurs as part of one longer by a word, which then has the same
     count, is left out. Each phrase names the two that it holds, so these are found by
     a join on the phrase and no group is compared with itself.
+
+    A text has several times as many phrases as words, so the texts are shuffled by group
+    and not the phrases. ``dealt`` tells that the messages of a group lie in one task already.
     """
-    counts = materialize(phrase_counts(messages, by), "phrase-counts")
+    texts = messages.select(*by, "contents")
+    if by and not dealt:
+        texts = texts.repartition(*by)
+    counts = materialize(phrase_counts(texts, by), "phrase-counts", by)
     without_first = F.expr("substr(phrase, locate(' ', phrase) + 1)")
     without_last = F.expr("substring_index(phrase, ' ', n_words - 1)")
     parts = counts.where(F.col("n_words") > SHORTEST).select(*by, "n", F.explode(F.array(without_first, without_last)).alias("phrase"))
