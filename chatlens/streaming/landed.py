@@ -77,8 +77,8 @@ class LandedMessageStream:
             write_batch(new.select(*MESSAGE_KEY, "bucket"), self.out, "keys", epoch,
                         partition_by=["bucket"])
             write_batch(quarantine_rows(new), self.out, "quarantine", epoch)
-            clean = attach_channel_names(clean_raw_messages(new, self.exports), self.index)
-            write_batch(clean, self.out, "clean", epoch)
+            clean = clean_raw_messages(new, self.exports)
+            write_batch(attach_channel_names(clean, self.index), self.out, "clean", epoch)
             self._write_counts(clean, epoch)
         finally:
             new.unpersist()
@@ -95,7 +95,9 @@ class LandedMessageStream:
                 F.count(F.lit(1)).alias("n"))
             write_batch(hours, self.out, "hour_counts", epoch)
         if "word_counts" in self.counts:
-            words = clean.select("archive_id", F.explode(tokenize(F.col("contents"))).alias("word"))
+            # The texts are shuffled by archive and their words counted where they are, since words take up more.
+            texts = clean.select("archive_id", "contents").repartition("archive_id")
+            words = texts.select("archive_id", F.explode(tokenize(F.col("contents"))).alias("word"))
             write_batch(words.groupBy("archive_id", "word").agg(F.count(F.lit(1)).alias("n")),
                         self.out, "word_counts", epoch)
 
