@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from chatlens import sources
 from chatlens.operators.ingest import all_clean_messages
-from chatlens.plans.report import read_report_table, read_word_rankings, report_tables, write_report
+from chatlens.plans.report import read_report_table, read_word_rankings, report_tables, write_report, write_word_rankings
 
 from conftest import rows
 
@@ -48,3 +49,16 @@ def test_report_of_an_archive_that_lost_its_words(spark, data_dir, scratch):
     assert again["top_words"] == again["word_trends"] == 0 and again["messages_by_hour"] == 24
     assert read_report_table(spark, f"{out}/word_trends").count() == read_report_table(spark, f"{out}/top_words").count() == 0
     assert read_word_rankings(spark, f"{out}/word_rankings").count() == 0
+
+
+def test_each_archive_has_one_ranking_file(spark, scratch):
+    # Made-up rankings; the ids hold characters that folder names encode.
+    ids = ["exports/1/a b%[x]{y}.zip", "é=^'\"", "none"]
+    top = spark.createDataFrame([(i, p, f"w{p}", 20 - p, p) for i in ids[:2] for p in range(12, 0, -1)], "archive_id string, position int, word string, n long, rank long")
+    archives = spark.createDataFrame([(i,) for i in ids], "archive_id string")
+    for _ in range(2):
+        write_word_rankings(top, f"{scratch}/rankings", archives)
+    assert [os.listdir(f"{scratch}/rankings/{x}") for x in os.listdir(f"{scratch}/rankings")] == [["ranking.txt"]] * 3
+    found = read_word_rankings(spark, f"{scratch}/rankings").collect()
+    assert {r.archive_id for r in found} == set(ids[:2]) and len(found) == 24
+    assert [r.line.split()[1] for r in found if r.archive_id == ids[0]] == [f"w{p}" for p in range(1, 13)]
