@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from chatlens.operators import phrases, words
+from chatlens.operators import letters, phrases, words
 from chatlens.operators.accounts import merge_account_messages
 from chatlens.operators.bucket_table import BucketTable
 from chatlens.operators.cleaning import clean_landed_messages
@@ -60,3 +60,10 @@ def test_stored_rows_are_made_from_fewer(spark, scratch):
     one = spark.createDataFrame([("k5", 1)], "k string, n int")
     assert table.replace(one, one, "k", shape=spread) == 1
     assert rows(table.read()) == sorted([(f"k{i}", v) for i in range(20) for v in (1, 2, 3) if i != 5 or v == 1], key=repr)
+
+
+def test_letters_become_rows_after_they_are_summed(spark):
+    counts = letters.letter_counts(texts(spark), ["archive_id"])
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Aggregate")
+    assert {(r.archive_id, r.letter): r.n for r in counts.collect()}["p", "i"] == 60
