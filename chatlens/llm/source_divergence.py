@@ -1,10 +1,10 @@
 """How differently the sources of each language write, term by term.
 
 CountVectorizer turns every document into an exact sparse vector over the terms that
-enough documents of its language hold. One vectorizer serves all languages: a
-term carries the name of its language, so document frequencies are those within
-the language and the work doesn't grow with the number of languages. Vectors are
-summed by source. Sources are then compared on the entries that they have: what two
+enough documents hold. One vectorizer serves all languages, so the work doesn't grow
+with their number. Vectors are summed by source, and their entries counted: that tells how
+many documents of a language hold a term, and so which terms the language keeps.
+Sources are then compared on the entries that they have: what two
 sources both lack is the same for all such terms, and what one of them lacks
 depends only on the count in the other, so it is taken once per distinct count.
 """
@@ -38,29 +38,24 @@ def term_vectors(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> tup
     """Sparse term vectors of all documents and the vocabulary that they refer to.
 
     The vectors are ``(lang, source, terms)`` rows, ``terms`` an array of
-    ``(term_id, n)``; the vocabulary is ``(term_id, lang, term)``.
+    ``(term_id, n)``; the vocabulary is ``(term_id, term)``, all terms in
+    ``least_documents`` documents of whatever language.
     """
     spark = docs.sparkSession
-    text = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")]
+    texts = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")])
     # The space at the end leaves an empty word in every document, which keeps the vocabulary from being empty.
     only_ascii = F.octet_length("text") == F.char_length("text")
     lowered = F.when(only_ascii, F.lower("text")).otherwise(F.translate("text", UPPER, LOWER))
     words = F.split(F.concat(lowered, F.lit(" ")), BETWEEN_TERMS)
-
-    def marked(words: Column) -> Column:  # no term holds a space
-        return F.transform(words, lambda word: F.concat(word, F.lit(" "), F.col("lang"))).alias("words")
-    texts = docs.select(*text)
-    if texts.groupBy("lang").count().where(F.col("count") >= least_documents).isEmpty():
+    if texts.limit(least_documents).count() < least_documents:
         return (spark.createDataFrame([], "lang string, source string, terms array<struct<term_id: int, n: double>>"),
-                spark.createDataFrame([], "term_id int, lang string, term string"))
+                spark.createDataFrame([], "term_id int, term string"))
     vectorizer = CountVectorizer(inputCol="words", outputCol="vector", minDF=float(least_documents), vocabSize=ALL_TERMS)
-    model = vectorizer.fit(texts.select(marked(F.array_distinct(words))))  # repeats don't change which terms are kept
+    model = vectorizer.fit(texts.select(F.array_distinct(words).alias("words")))  # repeats don't change which terms are kept
     vector = F.unwrap_udt(F.col("vector"))
-    vectors = model.transform(texts.select("lang", "source", marked(words))).select("lang", "source", F.arrays_zip(
+    vectors = model.transform(texts.select("lang", "source", words.alias("words"))).select("lang", "source", F.arrays_zip(
         vector["indices"].alias("term_id"), vector["values"].alias("n")).alias("terms"))
-    names = spark.createDataFrame(list(enumerate(model.vocabulary)), "term_id int, name string")
-    term = F.substring_index("name", " ", 1)
-    return vectors, names.select("term_id", F.substr("name", F.length(term) + 2).alias("lang"), term.alias("term")).where("term != ''")
+    return vectors, spark.createDataFrame(list(enumerate(model.vocabulary)), "term_id int, term string").where("term != ''")
 
 
 def _whole_part(dividend: Column, divisor: Column) -> Column:
@@ -124,10 +119,12 @@ def source_divergence(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, t
     """
     vectors, vocabulary = term_vectors(docs, least_documents)
     # A plain explode would have the optimizer make the vectors once more to drop empty ones first.
-    sums = vectors.select("lang", "source", F.explode_outer("terms").alias("x")).groupBy("lang", "source", "x.term_id").agg(
-        F.sum(F.col("x.n").cast("long")).alias("n"))
-    counts = materialize(sums.join(vocabulary.select("term_id", "term"), "term_id"), "source-terms")
-    sizes = vocabulary.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
+    sums = materialize(vectors.select("lang", "source", F.explode_outer("terms").alias("x")).groupBy("lang", "source", "x.term_id").agg(
+        F.sum(F.col("x.n").cast("long")).alias("n"), F.count(F.lit(1)).alias("n_documents")), "source-terms")
+    held = sums.groupBy("lang", "term_id").agg(F.sum("n_documents").alias("n_documents")).where(F.col("n_documents") >= least_documents)
+    kept = materialize(held.join(vocabulary, "term_id").select("lang", "term_id", "term"), "language-terms")
+    counts = sums.drop("n_documents").join(kept, ["lang", "term_id"])
+    sizes = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
     named = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source")]).distinct()
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = materialize(named.join(totals, ["lang", "source"], "left").join(sizes, "lang", "left").fillna(0, ["total", "size"])

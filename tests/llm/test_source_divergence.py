@@ -65,6 +65,14 @@ def test_without_common_terms(spark):
     assert rows(source_divergence.source_divergence(table.limit(0), 10)) == []
 
 
+def test_languages_share_one_vocabulary(spark):
+    docs = [("a b", "en", "x"), ("a b", "en", "y"), ("a", "fr", "x"), ("a b", "fr", "y")]
+    table = spark.createDataFrame([(*x, "t", "1", "2") for x in docs], SCHEMA)
+    _, vocabulary = source_divergence.term_vectors(table, 2)
+    assert sorted(r.term for r in vocabulary.collect()) == ["a", "b"]
+    assert rows(source_divergence.source_divergence(table, 2)) == plain(docs, 2)  # only "en" keeps b
+
+
 @pytest.mark.parametrize("size", ["sf0.01", "odd"])
 def test_all_documents(spark, data_dir, size):
     folder = os.path.join(data_dir, size)
