@@ -1,9 +1,9 @@
 """How differently the sources of each language write, term by term.
 
 CountVectorizer turns every document into an exact sparse vector over the terms that
-enough documents hold. One vectorizer serves all languages, so the work doesn't grow
-with their number. Vectors are summed by source, and their entries counted: that tells how
-many documents of a language hold a term, and so which terms the language keeps.
+occur often enough for a language to keep them. One vectorizer serves all languages, so the
+work doesn't grow with their number. Vectors are summed by source, and their entries counted: that
+tells how many documents of a language hold a term, and so which terms the language keeps.
 Sources are then compared on the entries that they have: what two
 sources both lack is the same for all such terms, and what one of them lacks
 depends only on the count in the other, so it is taken once per distinct count.
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +21,9 @@ from pyspark.sql.window import Window
 
 from chatlens.session import materialize
 
-#: Terms are runs of ASCII letters and of characters beyond ASCII; this is what lies between them.
-BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Terms are runs of ASCII letters and of characters beyond ASCII. By this table every other byte of UTF-8
+#: becomes a space, and A-Z lower case.
+TERM_BYTES = bytes(x if x > 0x7F or chr(x).isalpha() else 0x20 for x in range(256)).lower()
 #: Documents of a language that must hold a term.
 LEAST_DOCUMENTS = 10
 #: Shares are whole numbers of parts of this.
@@ -34,24 +35,31 @@ TOP_TERMS = 10
 ALL_TERMS = 2**31 - 1
 
 
+def spaced_terms(text: pa.Array) -> pa.Array:
+    """Texts with their terms in lower case and spaces for all that lies between them."""
+    valid, offsets, data = text.buffers()
+    data = pa.py_buffer(data.to_pybytes().translate(TERM_BYTES)) if data else data
+    return type(text).from_buffers(len(text), offsets, data, valid, text.null_count, text.offset)
+
+
 def term_vectors(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> tuple[DataFrame, DataFrame]:
     """Sparse term vectors of all documents and the vocabulary that they refer to.
 
     The vectors are ``(lang, source, terms)`` rows, ``terms`` an array of
-    ``(term_id, n)``; the vocabulary is ``(term_id, term)``, all terms in
-    ``least_documents`` documents of whatever language.
+    ``(term_id, n)``; the vocabulary is ``(term_id, term)``, all terms that occur
+    ``least_documents`` times, and so all that are in as many documents.
     """
     spark = docs.sparkSession
     texts = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")])
     # The space at the end leaves an empty word in every document, which keeps the vocabulary from being empty.
-    only_ascii = F.octet_length("text") == F.char_length("text")
-    lowered = F.when(only_ascii, F.lower("text")).otherwise(F.translate("text", UPPER, LOWER))
-    words = F.split(F.concat(lowered, F.lit(" ")), BETWEEN_TERMS)
+    words = F.split(F.arrow_udf(spaced_terms, "string")(F.concat("text", F.lit(" "))), " ")
     if texts.limit(least_documents).count() < least_documents:
         return (spark.createDataFrame([], "lang string, source string, terms array<struct<term_id: int, n: double>>"),
                 spark.createDataFrame([], "term_id int, term string"))
-    vectorizer = CountVectorizer(inputCol="words", outputCol="vector", minDF=float(least_documents), vocabSize=ALL_TERMS)
-    model = vectorizer.fit(texts.select(F.array_distinct(words).alias("words")))  # repeats don't change which terms are kept
+    # Spark counts words faster than the vectorizer does, which then gets each common one once.
+    common = texts.select(F.explode(words).alias("word")).groupBy("word").count().where(F.col("count") >= least_documents)
+    vectorizer = CountVectorizer(inputCol="words", outputCol="vector", minDF=1.0, vocabSize=ALL_TERMS)
+    model = vectorizer.fit(common.select(F.array("word").alias("words")))
     vector = F.unwrap_udt(F.col("vector"))
     vectors = model.transform(texts.select("lang", "source", words.alias("words"))).select("lang", "source", F.arrays_zip(
         vector["indices"].alias("term_id"), vector["values"].alias("n")).alias("terms"))

@@ -6,6 +6,7 @@ import os
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from chatlens.llm import source_divergence
@@ -73,6 +74,24 @@ def test_languages_share_one_vocabulary(spark):
     assert rows(source_divergence.source_divergence(table, 2)) == plain(docs, 2)  # only "en" keeps b
 
 
+@pytest.mark.parametrize("kind", [pa.string(), pa.large_string()])
+def test_texts_become_terms_between_spaces(kind):
+    every = "".join(map(chr, range(0x180)))
+    texts = pa.array(["left out", every, "", None, "Don't, ÉTÉ_İ\n", "東京 2!"], kind).slice(1)
+    spaced = source_divergence.spaced_terms(texts)
+    spaced.validate(full=True)
+    assert spaced.type == kind
+    upper = {x: x + 32 for x in range(65, 91)}
+    assert spaced.to_pylist() == [None if x is None else re.sub(r"[\x00-\x40\x5B-\x60\x7B-\x7F]", " ", x.translate(upper)) for x in texts.to_pylist()]
+    assert source_divergence.spaced_terms(pa.array([], kind)).to_pylist() == []
+
+
+def test_terms_repeated_in_few_documents_are_not_kept(spark):
+    docs = [("b b b b a", "en", "x"), ("a c", "en", "y"), ("c a", "fr", "x"), ("d", "fr", "y")]
+    table = spark.createDataFrame([(*x, "t", "1", "2") for x in docs], SCHEMA)
+    assert rows(source_divergence.source_divergence(table, 2)) == plain(docs, 2)  # only "en" keeps a term, and only a
+
+
 @pytest.mark.parametrize("size", ["sf0.01", "odd"])
 def test_all_documents(spark, data_dir, size):
     folder = os.path.join(data_dir, size)
